@@ -37,7 +37,8 @@ _COUNTS = """
     CAST(count(*) FILTER (WHERE action = 'page_view') AS BIGINT) AS page_view_count"""
 
 PARSED_ACTIVITY_SQL = _ACTIVITY_CTE + """
-SELECT file_name, line_no, timestamp_hour, referrer, action, prevPage, visitor, page, product
+SELECT file_name, line_no, timestamp_hour, referrer, action, prevPage, visitor, page, product,
+       MAP()::MAP(VARCHAR, VARCHAR) AS inputProps
 FROM activity
 """
 

@@ -31,6 +31,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(sorted(v.items()))
     return v
 
 

@@ -6,7 +6,7 @@ from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
 CASES = [
-    (R.parse_activity, S.PARSED_ACTIVITY_SQL, lambda df: df.drop("inputProps")),
+    (R.parse_activity, S.PARSED_ACTIVITY_SQL, None),
     (R.rejected_log_lines, S.REJECTED_LINES_SQL, None),
     (R.hourly_activity_by_product, S.HOURLY_ACTIVITY_SQL, None),
     (R.hourly_visitors_by_product, S.HOURLY_VISITORS_SQL, None),
