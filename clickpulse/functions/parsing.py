@@ -29,9 +29,14 @@ REASON_BAD_TIME = "bad_time"
 _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
-def split_fields(line: Column) -> Column:
-    """Tab fields of a line after dropping trailing tabs (an empty line gives one empty field)."""
-    return F.split(F.rtrim(line, F.lit("\t")), "\t", -1)
+def trim_tabs(line: Column) -> Column:
+    """The line without trailing tabs (most lines have none, so test first)."""
+    return F.when(line.endswith("\t"), F.rtrim(line, F.lit("\t"))).otherwise(line)
+
+
+def split_fields(trimmed: Column) -> Column:
+    """Tab fields of a tab-trimmed line (an empty line gives one empty field)."""
+    return F.split(trimmed, "\t", -1)
 
 
 def epoch_ms(field: Column) -> Column:
@@ -44,10 +49,10 @@ def hour_bucket(ms: Column) -> Column:
     return trunc_div(ms, MS_PER_HOUR) * F.lit(MS_PER_HOUR).cast("bigint")
 
 
-def rejection_reason(fields: Column, ms: Column) -> Column:
+def rejection_reason(n_fields: Column, ms: Column) -> Column:
     """``field_count``, ``bad_time`` or null for a valid line."""
     return (
-        F.when(F.size(fields) != FIELD_COUNT, F.lit(REASON_FIELD_COUNT))
+        F.when(n_fields != FIELD_COUNT, F.lit(REASON_FIELD_COUNT))
         .when(ms.isNull(), F.lit(REASON_BAD_TIME))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions import parsing as P
-from clickpulse.operators.logs import classify_lines
+from clickpulse.operators.logs import classify_lines, parse_lines
 from clickpulse.operators.scan import prefix_aggregate
 
 
@@ -35,7 +35,7 @@ def late_lines(lines: DataFrame, lateness_ms: int = 7_200_000, block_seconds: in
     taken per arrival instant and then scanned in arrival order.
     """
     c = classify_lines(lines).select("file_name", "arrived_at", "ms", "reason")
-    valid = c.where(F.col("reason").isNull()).select("file_name", "arrived_at", "ms")
+    valid = parse_lines(lines, keep=("file_name", "arrived_at"), with_ms=True).select("file_name", "arrived_at", "ms")
     instants = c.groupBy("arrived_at").agg(F.max(F.when(F.col("reason").isNull(), F.col("ms"))).alias("inst_max"))
     instants = instants.withColumn("_block", F.floor(F.unix_seconds("arrived_at") / block_seconds))
     marks = prefix_aggregate(instants, "arrived_at", "_block", {"inst_max": "prior_max"}, kind="max", inclusive=False)

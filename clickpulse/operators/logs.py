@@ -1,7 +1,11 @@
 """Parse, quarantine and encode log lines.
 
-All of it is one projection of built-in expressions, so it stays inside
-whole-stage code generation and works unchanged on streaming DataFrames.
+Each line is split once.  Validity and fields are then computed from the
+split array and the kept rows are emitted by a generator (``inline`` of a
+zero- or one-element array) instead of ``where``: Catalyst would push a
+``where`` below the projection and re-evaluate the split for every
+reference in the predicate.  Everything stays built-in and inside
+whole-stage code generation, and works unchanged on streaming DataFrames.
 """
 
 from __future__ import annotations
@@ -17,24 +21,27 @@ from clickpulse.functions.numeric import floor_div
 ACTIVITY_COLUMNS = ("timestamp_hour", "referrer", "action", "prevPage", "visitor", "page", "product", "inputProps")
 
 
+def emit_if(condition: Column, columns: Sequence[Column]) -> Column:
+    """Generator: one row of ``columns`` when ``condition`` holds, no row otherwise."""
+    return F.inline(F.when(condition, F.array(F.struct(*columns))))
+
+
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_fields``, ``ms`` and ``reason`` (null for a valid line) to each line."""
-    fields = P.split_fields(F.col(value))
-    return (
-        lines.withColumn("_fields", fields)
-        .withColumn("ms", F.when(F.size("_fields") == P.FIELD_COUNT, P.epoch_ms(F.get(F.col("_fields"), 0))))
-        .withColumn("reason", P.rejection_reason(F.col("_fields"), F.col("ms")))
-    )
+    """Add ``_fields`` (the split line), ``ms`` and ``reason`` (null when valid)."""
+    split = lines.withColumn("_fields", P.split_fields(P.trim_tabs(F.col(value))))
+    n_fields = F.size(F.col("_fields"))
+    ms = F.when(n_fields == P.FIELD_COUNT, P.epoch_ms(F.get(F.col("_fields"), 0)))
+    return split.withColumn("ms", ms).withColumn("reason", P.rejection_reason(n_fields, F.col("ms")))
 
 
-def _activity_projection(keep: Sequence[str]) -> list[Column]:
+def _activity_columns(keep: Sequence[str], with_ms: bool) -> list[Column]:
     fields = F.col("_fields")
     named = [F.get(fields, i).alias(name) for i, name in enumerate(P.LOG_FIELDS) if i > 0]
     return (
-        [F.col(c) for c in keep]
+        [F.col(c).alias(c) for c in keep]
         + [P.hour_bucket(F.col("ms")).alias("timestamp_hour")]
         + named
-        + [F.create_map().cast("map<string,string>").alias("inputProps")]
+        + ([F.col("ms").alias("ms")] if with_ms else [])
     )
 
 
@@ -52,25 +59,20 @@ def parse_lines(
     signed BIGINT fails the job instead of being dropped.
     """
     classified = classify_lines(lines, value)
+    reason = F.col("reason")
     if strict:
-        classified = classified.withColumn(
-            "reason",
-            F.when(
-                F.col("reason") == F.lit(P.REASON_BAD_TIME),
-                F.raise_error(F.concat(F.lit("bad event time in log line: "), F.col(value))),
-            ).otherwise(F.col("reason")),
-        )
-    extra = [F.col("ms")] if with_ms else []
-    return classified.where(F.col("reason").isNull()).select(*_activity_projection(keep), *extra)
+        reason = F.when(
+            reason == F.lit(P.REASON_BAD_TIME),
+            F.raise_error(F.concat(F.lit("bad event time in log line: "), F.col(value))),
+        ).otherwise(reason)
+    rows = classified.select(emit_if(reason.isNull(), _activity_columns(keep, with_ms)))
+    return rows.withColumn("inputProps", F.create_map().cast("map<string,string>"))
 
 
 def reject_lines(lines: DataFrame, keep: Sequence[str] = (), value: str = "value") -> DataFrame:
     """The refused lines, unchanged, with the reason they were refused."""
-    return (
-        classify_lines(lines, value)
-        .where(F.col("reason").isNotNull())
-        .select(*[F.col(c) for c in keep], F.col(value), F.col("reason"))
-    )
+    columns = [F.col(c).alias(c) for c in keep] + [F.col(value).alias(value), F.col("reason").alias("reason")]
+    return classify_lines(lines, value).select(emit_if(F.col("reason").isNotNull(), columns))
 
 
 def encode_lines(events: DataFrame, keep: Sequence[str] = ("event_id",)) -> DataFrame:
