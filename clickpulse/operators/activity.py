@@ -72,8 +72,13 @@ def hour_calendar(activity: DataFrame) -> DataFrame:
 
 
 def preview(report: DataFrame, n: int = 20, show: bool = True) -> DataFrame:
-    """A few arbitrary rows of a report, printed for a person to read."""
-    rows = report.limit(n)
+    """At most ``n`` arbitrary rows of a report, printed for a person to read.
+
+    The rows are fetched once (the limit is the point of a preview, so at
+    most ``n`` rows reach the driver); the same rows are printed and returned.
+    """
+    rows = report.limit(n).collect()
+    shown = report.sparkSession.createDataFrame(rows, report.schema)
     if show:
-        rows.show(n, truncate=False)
-    return rows
+        shown.show(n, truncate=False)
+    return shown

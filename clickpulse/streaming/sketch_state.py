@@ -1,0 +1,126 @@
+"""Running visitor sketches with idle expiry, kept in a table versioned by batch.
+
+Each micro-batch builds one sketch per (key, slot), merges it into the
+previous version of the state table ``(key, sketch, first_slot, last_slot)``
+with the same life-segment rules as the counters (a key idle for longer than
+the timeout restarts empty), and writes the result as version ``batch_id``.
+A retried batch rebuilds the same version from the same predecessor, so
+retries change nothing; a restarted query continues from the last version.
+The sketches never leave the JVM.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickpulse.functions import metrics as M
+from clickpulse.functions import sketches as H
+from clickpulse.operators import logs as L
+from clickpulse.operators import microbatch as B
+
+KEY = M.KEY_COLUMNS
+STATE_SCHEMA = "product string, timestamp_hour bigint, sketch binary, last_slot bigint"
+
+
+def _version_path(state_dir: str, version: int) -> str:
+    return os.path.join(state_dir, f"version={int(version)}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def read_version(spark: SparkSession, state_dir: str, version: int) -> DataFrame:
+    path = _version_path(state_dir, version)
+    if version < 0 or not _exists(spark, path):
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(path)
+
+
+def latest_version(spark: SparkSession, state_dir: str) -> int:
+    """Highest committed version, or -1 when the table is empty."""
+    if not _exists(spark, state_dir):
+        return -1
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(state_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [
+        int(s.getPath().getName().split("=", 1)[1])
+        for s in fs.listStatus(hpath)
+        if s.getPath().getName().startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+    ]
+    return max(versions, default=-1)
+
+
+def merge_batch(
+    previous: DataFrame,
+    batch_activity: DataFrame,
+    timeout_seconds: int | None,
+    interval_seconds: int,
+    now_slot: int | None = None,
+) -> DataFrame:
+    """Next state: the previous sketches extended by this batch's per-slot sketches.
+
+    Keys idle for longer than the timeout as of ``now_slot`` are dropped, so
+    the table holds only live keys.
+    """
+    carried = previous.select(*KEY, F.col("last_slot").alias("slot"), "sketch")
+    fresh = B.batch_sketches(batch_activity)
+    per_slot = carried.unionByName(fresh).groupBy(*KEY, "slot").agg(H.merge_sketches(F.col("sketch")).alias("sketch"))
+    state = B.running_sketches(B.segment(per_slot, timeout_seconds, interval_seconds))
+    latest = state.where(F.col("next_slot").isNull())
+    if timeout_seconds is not None and now_slot is not None:
+        latest = latest.where((F.lit(int(now_slot)) - F.col("slot")) * interval_seconds <= F.lit(timeout_seconds))
+    return latest.select(*KEY, "sketch", F.col("slot").alias("last_slot"))
+
+
+def start_expiring_sketches(
+    spark: SparkSession,
+    lines: DataFrame,
+    checkpoint_dir: str,
+    state_dir: str,
+    timeout_seconds: int | None = 7200,
+    interval_seconds: int = 10,
+    view: str | None = "VisitorsByProduct",
+    trigger_seconds: int | None = 10,
+    available_now: bool = False,
+) -> StreamingQuery:
+    activity = L.parse_lines(lines, keep=("slot",)).select(*KEY, "slot", "visitor")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        previous = read_version(spark, state_dir, batch_id - 1)
+        if batch_id > 0 and previous.isEmpty():
+            previous = read_version(spark, state_dir, latest_version(spark, state_dir))
+        now_slot = batch.agg(F.max("slot")).first()[0]
+        merge_batch(previous, batch, timeout_seconds, interval_seconds, now_slot).write.mode("overwrite").parquet(
+            _version_path(state_dir, batch_id)
+        )
+        if view:
+            estimates(spark, state_dir, timeout_seconds, interval_seconds).createOrReplaceTempView(view)
+
+    writer = activity.writeStream.option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger_seconds:
+        writer = writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")
+    return writer.foreachBatch(handle).start()
+
+
+def estimates(
+    spark: SparkSession, state_dir: str, timeout_seconds: int | None = 7200, interval_seconds: int = 10,
+    as_of_slot: int | None = None,
+) -> DataFrame:
+    """Visitor estimates of the keys live in the newest version (expiry applied on read)."""
+    state = read_version(spark, state_dir, latest_version(spark, state_dir))
+    if timeout_seconds is not None:
+        last = state.agg(F.max("last_slot")).first()[0] if as_of_slot is None else as_of_slot
+        if last is not None:
+            state = state.where((F.lit(int(last)) - F.col("last_slot")) * interval_seconds <= F.lit(timeout_seconds))
+    return state.select(*KEY, H.estimate(F.col("sketch")).alias("unique_visitors"))
