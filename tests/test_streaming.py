@@ -109,10 +109,13 @@ def test_word_count_per_batch(spark, scratch_dir):
 
 def test_watermark_drops_late_rows(spark, scratch_dir):
     hour = 3_600_000
+    # The watermark reaches 18:00 after the second file; the 10:00 window is
+    # finalised at the end of the third batch, so the fourth file's 10:00 row is dropped.
     files = {
         "p/0": (arrival(0), [line(10 * hour)]),
         "p/1": (arrival(1), [line(20 * hour)]),
-        "p/2": (arrival(2), [line(10 * hour + 5), line(19 * hour)]),
+        "p/2": (arrival(2), [line(19 * hour)]),
+        "p/3": (arrival(3), [line(10 * hour + 5)]),
     }
     folder = landing_folder(files)
     ck, log = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "log")
