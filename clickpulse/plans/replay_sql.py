@@ -125,3 +125,39 @@ PUBLISHED_ACTIVITY_SNAPSHOTS_SQL = _state_cte(7200) + f"""
 SELECT {_KEYCOUNTS} FROM state, bounds
 WHERE nxt IS NULL AND slot + 720 >= greatest(last_slot - 4, first_slot)
 """
+
+
+def _exact_visitors_cte(timeout: int | None) -> str:
+    """Exact distinct visitors of each key since its last restart, after each of its batches."""
+    return _state_cte(timeout) + """
+, firsts AS (
+    SELECT st.product, st.timestamp_hour, st.seg, v.visitor, min(v.slot) AS first_slot
+    FROM (SELECT DISTINCT product, timestamp_hour, slot, visitor FROM slotted) v
+    JOIN state st ON st.product = v.product AND st.timestamp_hour = v.timestamp_hour AND st.slot = v.slot
+    GROUP BY ALL
+), news AS (
+    SELECT product, timestamp_hour, seg, first_slot AS slot, count(*) AS n FROM firsts GROUP BY ALL
+), visitors AS (
+    SELECT st.*, CAST(sum(coalesce(n.n, 0)) OVER (PARTITION BY st.product, st.timestamp_hour, st.seg ORDER BY st.slot)
+                      AS BIGINT) AS unique_visitors
+    FROM state st LEFT JOIN news n
+      ON n.product = st.product AND n.timestamp_hour = st.timestamp_hour AND n.seg = st.seg AND n.slot = st.slot
+)
+"""
+
+
+# Exact counterparts of the visitor estimates (the estimates must stay within
+# max(1, 5%) of these).
+EXACT_VISITOR_UPDATES_SQL = _exact_visitors_cte(7200) + """
+SELECT to_timestamp(slot * 10) AS batch_time, product, timestamp_hour, unique_visitors FROM visitors
+"""
+
+EXACT_LIVE_VISITORS_SQL = _exact_visitors_cte(7200) + """
+SELECT product, timestamp_hour, unique_visitors FROM visitors, bounds
+WHERE nxt IS NULL AND (last_slot - slot) * 10 <= 7200
+"""
+
+EXACT_PUBLISHED_VISITORS_SQL = _exact_visitors_cte(7200) + """
+SELECT product, timestamp_hour, unique_visitors FROM visitors, bounds
+WHERE nxt IS NULL AND slot + 720 >= greatest(last_slot - 4, first_slot)
+"""

@@ -133,3 +133,16 @@ SELECT p.file_name, p.arrived_at,
 FROM per_file p LEFT JOIN activity a ON a.file_name = p.file_name
 GROUP BY p.file_name, p.arrived_at
 """
+
+DAILY_VISITORS_SQL = _ACTIVITY_CTE + """
+SELECT product, utc_date AS day, CAST(count(DISTINCT visitor) AS BIGINT) AS unique_visitors
+FROM dated GROUP BY product, utc_date
+"""
+
+PRODUCT_VISITORS_SQL = _ACTIVITY_CTE + """
+SELECT product, CAST(count(DISTINCT visitor) AS BIGINT) AS unique_visitors FROM activity GROUP BY product
+"""
+
+TOTAL_VISITORS_SQL = _ACTIVITY_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT visitor) AS BIGINT) AS unique_visitors FROM activity
+"""

@@ -22,6 +22,11 @@ def duck(tables_dir: str, sql: str) -> list[tuple]:
     return rows
 
 
+def normalize(v):
+    """A comparable form of one value: UTC ISO text for times, sorted items for maps."""
+    return _norm(v)
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
