@@ -97,3 +97,25 @@ SELECT event_id,
        || coalesce(page, '') || chr(9) || coalesce(product, '') AS line
 FROM page_events
 """
+
+# Landing files read back: every encoded line split at its newlines.
+LANDING_PUBLISH_SQL = f"""
+WITH enc AS ({ENCODED_LINES_SQL})
+SELECT unnest(string_split(line, chr(10))) AS value FROM enc
+"""
+
+# Keyless messages: the line's UTF-8 bytes plus one newline.
+CLICK_MESSAGES_SQL = f"""
+WITH enc AS ({ENCODED_LINES_SQL})
+SELECT NULL::BLOB AS key, encode(line || chr(10)) AS value, 'weblog-lines' AS topic FROM enc
+"""
+
+FORWARDED_LINES_SQL = """
+SELECT NULL::BLOB AS key, encode(value || chr(10)) AS value, 'weblog-lines' AS topic FROM weblog_lines
+"""
+
+# Archived click bodies read back: decoded, one final newline removed, split at newlines.
+KAFKA_ARCHIVE_SQL = f"""
+SELECT unnest(string_split(regexp_replace({_TEXT}, '\\n$', ''), chr(10))) AS value
+FROM kafka_records WHERE topic = 'weblog-lines' AND value IS NOT NULL
+"""

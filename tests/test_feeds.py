@@ -22,6 +22,10 @@ CASES = [
     (KJ.stream_word_count_batches, KS.STREAM_WORD_COUNT_BATCHES_SQL),
     (KJ.documents_word_count, KS.DOCUMENTS_WORD_COUNT_SQL),
     (PB.encode_log_lines, KS.ENCODED_LINES_SQL),
+    (PB.landing_file_publish, KS.LANDING_PUBLISH_SQL),
+    (PB.kafka_click_publish, KS.CLICK_MESSAGES_SQL),
+    (PB.landing_to_kafka_forward, KS.FORWARDED_LINES_SQL),
+    (PB.kafka_archive_to_landing, KS.KAFKA_ARCHIVE_SQL),
 ]
 
 
