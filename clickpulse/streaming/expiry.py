@@ -143,3 +143,12 @@ def evictions(spark: SparkSession, log_dir: str, interval_seconds: int = 10) ->
     """Every logged tombstone with the slot start that evicted it."""
     log = CL.read_log(spark, log_dir).where(F.col("kind") == EVICT)
     return log.select(*KEY, slot_start(F.col("slot"), interval_seconds).alias("evicted_at"), *COUNTS)
+
+
+def updates(spark: SparkSession, log_dir: str, interval_seconds: int = 10) -> DataFrame:
+    """Every logged update: the key's counts since its last restart after each of its batches,
+    with page views per purchase beside the key."""
+    log = CL.read_log(spark, log_dir).where(F.col("kind") == UPDATE)
+    return log.select(slot_start(F.col("slot"), interval_seconds).alias("batch_time"), *KEY, *COUNTS).withColumn(
+        "under_exposed", M.under_exposed(F.col("page_view_count"), F.col("purchase_count"))
+    )

@@ -145,3 +145,53 @@ def start_running_visitors(
     activity = L.parse_lines(lines)
     aggregated = exact_visitors(activity) if exact else running_visitor_sketches(activity)
     return start_changes_query(aggregated, spark, checkpoint_dir, log_dir, view, trigger_seconds, available_now)
+
+
+def start_batch_counts(
+    spark: SparkSession,
+    lines: DataFrame,
+    checkpoint_dir: str,
+    log_dir: str,
+    interval_seconds: int = 10,
+    trigger_seconds: int | None = 10,
+    available_now: bool = False,
+    preview_rows: int = 10,
+) -> StreamingQuery:
+    """Action counts of each micro-batch alone, per key and arrival slot, before any state."""
+    from clickpulse.operators.microbatch import batch_counts, with_batch_time
+
+    activity = L.parse_lines(lines, keep=("slot",))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = with_batch_time(batch_counts(batch), interval_seconds).select("batch_time", *KEY, *M.COUNT_COLUMNS)
+        CL.write_batch(counts, log_dir, batch_id)
+        if preview_rows:
+            counts.show(preview_rows, truncate=False)
+
+    writer = _trigger(activity.writeStream.option("checkpointLocation", checkpoint_dir), trigger_seconds, available_now)
+    return writer.foreachBatch(handle).start()
+
+
+def sliding_latest_from_log(
+    spark: SparkSession, log_dir: str, window_batches: int = 5, interval_seconds: int = 10
+) -> DataFrame:
+    """Latest logged totals per key in every window of ``window_batches`` arrival slots.
+
+    Reads the change log of ``start_running_totals``; each logged change is
+    the latest of its key in the windows ending from its slot until the
+    key's next change (at most ``window_batches`` windows).
+    """
+    from pyspark.sql import Window
+
+    from clickpulse.operators.microbatch import sliding_latest
+
+    log = CL.read_log(spark, log_dir)
+    last = log.agg(F.max("last_slot")).first()[0]
+    if last is None:
+        return log.select(F.lit(None).cast("timestamp").alias("window_end"), *KEY, *M.COUNT_COLUMNS).limit(0)
+    changes = log.groupBy(*KEY, F.col("last_slot").alias("slot")).agg(
+        *[F.max(c).alias(c) for c in M.COUNT_COLUMNS]
+    )
+    changes = changes.withColumn("next_slot", F.lead("slot").over(Window.partitionBy(*KEY).orderBy("slot")))
+    fanned = sliding_latest(changes, int(last), window_batches)
+    return fanned.select(slot_start(F.col("window_slot") + 1, interval_seconds).alias("window_end"), *KEY, *M.COUNT_COLUMNS)

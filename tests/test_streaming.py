@@ -122,3 +122,18 @@ def test_watermark_drops_late_rows(spark, scratch_dir):
     _run(watermark.start_watermarked_hourly(spark, landing_stream(spark, folder, 1), ck, log, available_now=True))
     got = {(r.timestamp_hour, r.page_view_count) for r in totals.current_table(spark, log).collect()}
     assert got == {(10 * hour, 1), (20 * hour, 1), (19 * hour, 1)}
+
+
+def test_live_updates_batch_counts_and_sliding(spark, scratch_dir):
+    files = _files()
+    folder = landing_folder(files)
+    tables = lines_table(spark, files)
+    ck, log = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "log")
+    _run(expiry.start_expiring_totals(spark, landing_stream(spark, folder, 1), ck, log, timeout_seconds=7200, available_now=True))
+    _same(expiry.updates(spark, log), replay.stream_under_exposed_updates(spark, tables))
+    ck2, log2 = os.path.join(scratch_dir, "ck2"), os.path.join(scratch_dir, "log2")
+    _run(totals.start_batch_counts(spark, landing_stream(spark, folder, 1), ck2, log2, available_now=True, preview_rows=0))
+    _same(spark.read.parquet(log2).drop("batch_id"), replay.stream_batch_activity(spark, tables))
+    ck3, log3 = os.path.join(scratch_dir, "ck3"), os.path.join(scratch_dir, "log3")
+    _run(totals.start_running_totals(spark, landing_stream(spark, folder, 1), ck3, log3, available_now=True, preview_rows=0))
+    _same(totals.sliding_latest_from_log(spark, log3), replay.sliding_latest_changes(spark, tables))
