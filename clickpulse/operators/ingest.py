@@ -31,25 +31,32 @@ def late_lines(lines: DataFrame, lateness_ms: int = 7_200_000, block_seconds: in
 
     The watermark for a file is the greatest event time among valid lines of
     files with an earlier ``arrived_at``, minus ``lateness_ms``.  Files that
-    arrive at the same instant do not see each other, so maxima are first
-    taken per arrival instant and then scanned in arrival order.
+    arrive at the same instant do not see each other, so maxima are taken per
+    arrival instant and scanned in arrival order (a blocked prefix maximum
+    over instants, one row per file at most).  The lines are read twice:
+    once for the per-file summary and once to count late lines against it.
     """
     c = classify_lines(lines).select("file_name", "arrived_at", "ms", "reason")
-    valid = parse_lines(lines, keep=("file_name", "arrived_at"), with_ms=True).select("file_name", "arrived_at", "ms")
-    instants = c.groupBy("arrived_at").agg(F.max(F.when(F.col("reason").isNull(), F.col("ms"))).alias("inst_max"))
+    files = c.groupBy("file_name").agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.max(F.when(F.col("reason").isNull(), F.col("ms"))).alias("file_max"),
+    )
+    instants = files.groupBy("arrived_at").agg(F.max("file_max").alias("inst_max"))
     instants = instants.withColumn("_block", F.floor(F.unix_seconds("arrived_at") / block_seconds))
     marks = prefix_aggregate(instants, "arrived_at", "_block", {"inst_max": "prior_max"}, kind="max", inclusive=False)
-    marks = marks.select("arrived_at", (F.col("prior_max") - F.lit(lateness_ms)).alias("watermark"))
-    per_file = (
-        valid.join(marks, on="arrived_at", how="inner")
+    thresholds = files.join(marks.select("arrived_at", "prior_max"), on="arrived_at", how="left").select(
+        "file_name", "arrived_at", (F.col("prior_max") - F.lit(lateness_ms)).alias("watermark")
+    )
+    valid = parse_lines(lines, keep=("file_name",), with_ms=True).select("file_name", "ms")
+    counts = (
+        valid.join(thresholds.select("file_name", "watermark"), on="file_name", how="inner")
         .groupBy("file_name")
         .agg(
             F.count(F.lit(1)).alias("valid_lines"),
             F.count_if(F.col("ms") < F.col("watermark")).alias("late_lines"),
         )
     )
-    files = c.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    return files.join(per_file, on="file_name", how="left").select(
+    return thresholds.join(counts, on="file_name", how="left").select(
         "file_name",
         "arrived_at",
         F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"),
