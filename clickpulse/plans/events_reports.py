@@ -24,6 +24,11 @@ def events_hourly_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.distinct_visitors(_activity(spark, tables_dir))
 
 
+def events_hourly_under_exposed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly counts and page views per purchase per stand-in product."""
+    return A.with_under_exposed(events_hourly_activity(spark, tables_dir))
+
+
 def events_shifted_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-month-ahead batch report on the events feed."""
     view = A.reporting_view(_activity(spark, tables_dir))

@@ -64,3 +64,9 @@ EVENTS_IDLE_EXPIRY_SQL = _EVENTS_CTE + f"""
 SELECT product, timestamp_hour, purchase_count, add_to_cart_count, page_view_count
 FROM last_seg WHERE seg = top AND (11 - last_b) * 10 <= 34
 """
+
+EVENTS_HOURLY_UNDER_EXPOSED_SQL = _EVENTS_CTE + f"""
+, counts AS (SELECT product, timestamp_hour, {_COUNTS} FROM activity GROUP BY product, timestamp_hour)
+SELECT *, CAST(CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END AS BIGINT) AS under_exposed
+FROM counts
+"""

@@ -47,6 +47,11 @@ def kafka_hourly_activity(spark: SparkSession, tables_dir: str, topic: str = K.C
     return A.action_counts(L.parse_lines(K.click_lines(_records(spark, tables_dir), topic)))
 
 
+def kafka_hourly_under_exposed(spark: SparkSession, tables_dir: str, topic: str = K.CLICK_TOPIC) -> DataFrame:
+    """Hourly counts and page views per purchase from click messages."""
+    return A.with_under_exposed(kafka_hourly_activity(spark, tables_dir, topic))
+
+
 def kafka_hourly_visitors(spark: SparkSession, tables_dir: str, topic: str = K.CLICK_TOPIC) -> DataFrame:
     """Exact distinct visitors per product and hour from click messages."""
     return A.distinct_visitors(L.parse_lines(K.click_lines(_records(spark, tables_dir), topic)))

@@ -119,3 +119,9 @@ KAFKA_ARCHIVE_SQL = f"""
 SELECT unnest(string_split(regexp_replace({_TEXT}, '\\n$', ''), chr(10))) AS value
 FROM kafka_records WHERE topic = 'weblog-lines' AND value IS NOT NULL
 """
+
+KAFKA_HOURLY_UNDER_EXPOSED_SQL = f"""
+WITH counts AS ({KAFKA_HOURLY_ACTIVITY_SQL})
+SELECT *, CAST(CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END AS BIGINT) AS under_exposed
+FROM counts
+"""

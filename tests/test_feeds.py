@@ -12,6 +12,8 @@ CASES = [
     (E.events_hourly_activity, ES.EVENTS_HOURLY_ACTIVITY_SQL),
     (E.events_hourly_visitors, ES.EVENTS_HOURLY_VISITORS_SQL),
     (E.events_shifted_activity, ES.EVENTS_SHIFTED_ACTIVITY_SQL),
+    (E.events_hourly_under_exposed, ES.EVENTS_HOURLY_UNDER_EXPOSED_SQL),
+    (KJ.kafka_hourly_under_exposed, KS.KAFKA_HOURLY_UNDER_EXPOSED_SQL),
     (E.events_idle_expiry_activity, ES.EVENTS_IDLE_EXPIRY_SQL),
     (KJ.kafka_decoded_values, KS.KAFKA_DECODED_VALUES_SQL),
     (KJ.kafka_hourly_activity, KS.KAFKA_HOURLY_ACTIVITY_SQL),
