@@ -10,11 +10,12 @@ Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickpulse.functions import metrics as M
 from clickpulse.operators import activity as A
 from clickpulse.operators import logs as L
+from clickpulse.operators.ingest import file_summary, late_lines
+from clickpulse.sources.landing import read_landing_lines
+from clickpulse.sources.parquet_store import append_hourly_report, read_hourly_report
 from clickpulse.sources.tables import read_table
 from clickpulse.sources.workspace import fresh_dir
 
@@ -161,29 +162,21 @@ def batch_report_job(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, preview_rows: int = 20
 ) -> tuple[DataFrame, DataFrame]:
     """Run the batch job over a landing folder of text log files."""
-    from clickpulse.sources.landing import read_landing_lines
-
     return shifted_reports(spark, read_landing_lines(spark, landing_dir), preview_rows=preview_rows, output_dir=output_dir)
 
 
 def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, parsed lines, refusals by reason and the event-hour range."""
-    from clickpulse.operators.ingest import file_summary
-
     return file_summary(_lines(spark, tables_dir))
 
 
 def late_line_counts(spark: SparkSession, tables_dir: str, lateness_ms: int = 7_200_000) -> DataFrame:
     """Per landed file, valid lines a two-hour watermark over earlier files would call late."""
-    from clickpulse.operators.ingest import late_lines
-
     return late_lines(_lines(spark, tables_dir), lateness_ms=lateness_ms)
 
 
 def partitioned_activity_append(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the hourly report as Parquet partitioned by hour and read it back."""
-    from clickpulse.sources.parquet_store import append_hourly_report, read_hourly_report
-
     target = output_dir or fresh_dir(spark, "hourly-activity")
     append_hourly_report(hourly_activity_by_product(spark, tables_dir), target)
     return read_hourly_report(spark, target)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from clickpulse.functions import metrics as M
 from clickpulse.functions import sketches as H
 from clickpulse.functions.calendar import slot_start
 from clickpulse.operators import logs as L
+from clickpulse.operators.microbatch import batch_counts, sliding_latest, with_batch_time
 from clickpulse.streaming import changelog as CL
 
 KEY = M.KEY_COLUMNS
@@ -158,8 +159,6 @@ def start_batch_counts(
     preview_rows: int = 10,
 ) -> StreamingQuery:
     """Action counts of each micro-batch alone, per key and arrival slot, before any state."""
-    from clickpulse.operators.microbatch import batch_counts, with_batch_time
-
     activity = L.parse_lines(lines, keep=("slot",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -181,10 +180,6 @@ def sliding_latest_from_log(
     the latest of its key in the windows ending from its slot until the
     key's next change (at most ``window_batches`` windows).
     """
-    from pyspark.sql import Window
-
-    from clickpulse.operators.microbatch import sliding_latest
-
     log = CL.read_log(spark, log_dir)
     last = log.agg(F.max("last_slot")).first()[0]
     if last is None:

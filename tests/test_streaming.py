@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from clickpulse.plans import replay, weblog_reports
 from clickpulse.streaming import expiry, sketch_state, totals, watermark, words
