@@ -121,12 +121,25 @@ def evictions(state: DataFrame, last_slot: int) -> DataFrame:
 
 
 def latest_in_window(
-    state: DataFrame, first_slot: int, last_slot: int, window_batches: int, timeout_seconds: int | None,
+    state: DataFrame,
+    first_slot: int,
+    last_slot: int,
+    window_batches: int,
+    timeout_seconds: int | None,
     interval_seconds: int,
+    slide_batches: int = 1,
 ) -> DataFrame:
-    """Keys live after at least one of the last ``window_batches`` batches, as of the latest such batch."""
-    start = max(last_slot - window_batches + 1, first_slot)
-    latest = state.where(F.col("next_slot").isNull())
+    """The published view after ``last_slot``: keys live after a batch of the newest window.
+
+    Windows of ``window_batches`` batches end every ``slide_batches``
+    batches counted from ``first_slot``; the newest is the last one ending by
+    ``last_slot``.  Each key shows its state as of the latest batch of that
+    window after which it was live.
+    """
+    end = last_slot - (last_slot - first_slot) % slide_batches
+    start = max(end - window_batches + 1, first_slot)
+    upto = state.where(F.col("slot") <= F.lit(end))
+    latest = upto.where(F.col("next_slot").isNull() | (F.col("next_slot") > F.lit(end)))
     if timeout_seconds is None:
         return latest
     return latest.where(F.col("slot") + F.lit(timeout_seconds // interval_seconds) >= F.lit(start))

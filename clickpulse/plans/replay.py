@@ -112,11 +112,17 @@ def sliding_latest_changes(
 
 
 def published_activity_snapshots(
-    spark: SparkSession, tables_dir: str, window_seconds: int = WINDOW_SECONDS, timeout_seconds: int = MAIN_TIMEOUT
+    spark: SparkSession,
+    tables_dir: str,
+    window_seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
+    timeout_seconds: int = MAIN_TIMEOUT,
 ) -> DataFrame:
-    """The published view after the last batch: latest state per key over the last window."""
+    """The published view after the last batch: latest state per key over the newest window."""
     state, first, last = _count_state(spark, tables_dir, timeout_seconds)
-    shown = B.latest_in_window(state, first, last, window_seconds // INTERVAL, timeout_seconds, INTERVAL)
+    shown = B.latest_in_window(
+        state, first, last, window_seconds // INTERVAL, timeout_seconds, INTERVAL, slide_seconds // INTERVAL
+    )
     return shown.select(*KEY, *COUNTS)
 
 
@@ -148,11 +154,17 @@ def stream_approx_visitors(spark: SparkSession, tables_dir: str, timeout_seconds
 
 
 def published_visitor_snapshots(
-    spark: SparkSession, tables_dir: str, window_seconds: int = WINDOW_SECONDS, timeout_seconds: int = MAIN_TIMEOUT
+    spark: SparkSession,
+    tables_dir: str,
+    window_seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
+    timeout_seconds: int = MAIN_TIMEOUT,
 ) -> DataFrame:
-    """The published visitor view after the last batch: latest estimate per key over the last window."""
+    """The published visitor view after the last batch: latest estimate per key over the newest window."""
     state, first, last = _sketch_state(spark, tables_dir, timeout_seconds)
-    shown = B.latest_in_window(state, first, last, window_seconds // INTERVAL, timeout_seconds, INTERVAL)
+    shown = B.latest_in_window(
+        state, first, last, window_seconds // INTERVAL, timeout_seconds, INTERVAL, slide_seconds // INTERVAL
+    )
     return shown.select(*KEY, "unique_visitors")
 
 

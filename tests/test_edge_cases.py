@@ -197,3 +197,18 @@ def test_batch_report_job_over_landing_folder(spark, scratch_dir):
     got = sorted((r.product, r.timestamp_hour.isoformat(), r.purchase_count) for r in counts.collect())
     assert got == [("P1", "2024-02-01", 1), ("Q", "2024-02-29", 0)]
     assert spark.read.parquet(scratch_dir + "/out").count() == 2
+
+
+def test_published_view_with_longer_slide(spark):
+    # Windows of five batches published every fifth batch: after batch 7 the
+    # newest window ends at batch 5, so batch 6 and 7 changes are not shown yet.
+    files = {
+        "k/0": (arrival(0), [line(1)]),
+        "k/6": (arrival(6), [line(1)] * 2),
+        "o/7": (arrival(7), [line(1, product="Other")]),
+    }
+    tables = lines_table(spark, files)
+    shown = {r.product: r.page_view_count for r in replay.published_activity_snapshots(spark, tables, slide_seconds=50).collect()}
+    assert shown == {"P1": 1}
+    shown = {r.product: r.page_view_count for r in replay.published_activity_snapshots(spark, tables).collect()}
+    assert shown == {"P1": 3, "Other": 1}
