@@ -25,6 +25,7 @@ def _activity(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ())
 
 
 def hourly_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor sketch per product and event hour."""
     return S.build_sketches(_activity(spark, tables_dir), HOUR_KEY)
 
 
