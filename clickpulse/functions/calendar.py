@@ -15,8 +15,8 @@ MS_PER_DAY = 86_400_000
 
 
 def utc_date(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond instant."""
-    return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-millisecond instant; null beyond the DATE range."""
+    return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).try_cast("int"))
 
 
 def report_date(day: Column) -> Column:

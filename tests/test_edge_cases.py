@@ -79,6 +79,15 @@ def test_report_date(spark, day, expected):
     assert got.isoformat() == expected
 
 
+def test_dates_of_extreme_valid_times_do_not_fail(spark):
+    files = {"f/0": (arrival(0), [line(9223372036854775807), line(-9223372036854775807), line(1)])}
+    tables = lines_table(spark, files)
+    days = {r.timestamp_hour: r.utc_date for r in weblog_reports.hour_to_report_date(spark, tables).collect()}
+    assert days[0].isoformat() == "1970-01-01"
+    assert len(days) == 3
+    assert weblog_reports.daily_activity_by_product(spark, tables).count() == 2
+
+
 def test_utc_date_ignores_session_zone(spark):
     df = spark.createDataFrame([(1704067200000 - 3600000,), (0,), (-3600000,)], "h bigint")
     got = [r["d"].isoformat() for r in df.select(C.utc_date(F.col("h")).alias("d")).collect()]
