@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for reports on the shared ``events`` feed."""
+"""Specification SQL (DuckDB dialect) for reports on the shared ``events`` feed."""
 
 # Stand-in log rows: ms from a UTC reading of ts, mapped action, visitor and
 # product; rows without ts or without the JSON field k are dropped.

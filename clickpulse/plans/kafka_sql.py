@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs over broker records and documents.
+"""Specification SQL (DuckDB dialect) for jobs over broker records and documents.
 
 DuckDB cannot decode invalid UTF-8 to U+FFFD directly.  Bodies that fail a
 strict decode are decoded in its ``'replace'`` mode, which marks each

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the replayed micro-batch outputs.
+"""Specification SQL (DuckDB dialect) for the replayed micro-batch outputs.
 
 Files form micro-batches by arrival time: slot = floor(epoch seconds of
 arrived_at / 10), every slot from the first to the last file being a batch.

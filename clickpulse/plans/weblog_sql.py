@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landed-log reports.
+"""Specification SQL (DuckDB dialect) for the landed-log reports.
 
 Each constant states what one report returns, over views named after the
 input tables.  Tests run them in DuckDB and compare with the Spark jobs.

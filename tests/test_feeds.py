@@ -33,6 +33,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_specification_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), duck(tables, sql))

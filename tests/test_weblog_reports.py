@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql,post", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql, post):
+def test_matches_specification_sql(spark, scale, job, sql, post):
     tables = data_dir(scale)
     df = job(spark, tables)
     if post is not None:
