@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.functions import metrics as M
 from clickpulse.functions import sketches as H
-from clickpulse.functions.calendar import slot_start
+from clickpulse.functions.calendar import MAX_TIMESTAMP_MS, MIN_TIMESTAMP_MS, slot_start
 from clickpulse.operators import logs as L
 from clickpulse.operators.microbatch import batch_counts, sliding_latest, with_batch_time
 from clickpulse.streaming import changelog as CL
@@ -37,10 +37,24 @@ def running_visitor_sketches(activity: DataFrame) -> DataFrame:
     return sketches.select(*KEY, H.estimate(F.col("sketch")).alias("unique_visitors"))
 
 
-def exact_visitors(activity: DataFrame) -> DataFrame:
-    """Exact distinct visitors per key: each (key, visitor) is kept once in state, then counted."""
-    firsts = activity.select(*KEY, "visitor").dropDuplicates([*KEY, "visitor"])
-    return firsts.groupBy(*KEY).agg(F.count(F.lit(1)).alias("unique_visitors"))
+def exact_visitors(activity: DataFrame, hour_watermark: str | None = None) -> DataFrame:
+    """Exact distinct visitors per key: each (key, visitor) is kept once in state, then counted.
+
+    Without ``hour_watermark`` the state keeps every (key, visitor) seen.
+    With it (for example ``"2 hours"``), hours that fall behind the newest
+    hour by more than the delay are finalised and their entries dropped, so
+    state stays bounded; rows for such hours arriving later are ignored.
+    """
+    if hour_watermark is None:
+        firsts = activity.select(*KEY, "visitor").dropDuplicates([*KEY, "visitor"])
+        return firsts.groupBy(*KEY).agg(F.count(F.lit(1)).alias("unique_visitors"))
+    ms = F.col("timestamp_hour")
+    timed = activity.where(ms.between(MIN_TIMESTAMP_MS, MAX_TIMESTAMP_MS)).select(
+        "product", "visitor", F.timestamp_millis(ms).alias("hour_time")
+    )
+    firsts = timed.withWatermark("hour_time", hour_watermark).dropDuplicates(["product", "hour_time", "visitor"])
+    counted = firsts.groupBy("product", "hour_time").agg(F.count(F.lit(1)).alias("unique_visitors"))
+    return counted.select("product", F.unix_millis("hour_time").alias("timestamp_hour"), "unique_visitors")
 
 
 def _trigger(writer, trigger_seconds: int | None, available_now: bool):
@@ -141,10 +155,11 @@ def start_running_visitors(
     exact: bool = False,
     trigger_seconds: int | None = 10,
     available_now: bool = False,
+    hour_watermark: str | None = None,
 ) -> StreamingQuery:
     """Never-expiring distinct visitors per key: sketch estimates, or exact counts."""
     activity = L.parse_lines(lines)
-    aggregated = exact_visitors(activity) if exact else running_visitor_sketches(activity)
+    aggregated = exact_visitors(activity, hour_watermark) if exact else running_visitor_sketches(activity)
     return start_changes_query(aggregated, spark, checkpoint_dir, log_dir, view, trigger_seconds, available_now)
 
 

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.functions import metrics as M
+from clickpulse.functions.calendar import MAX_TIMESTAMP_MS, MIN_TIMESTAMP_MS
 from clickpulse.operators import logs as L
 from clickpulse.streaming.totals import start_changes_query
 
-# Epoch milliseconds that Spark timestamps can hold (years 1 to 9999).
-MIN_TIMESTAMP_MS = -62_135_596_800_000
-MAX_TIMESTAMP_MS = 253_402_300_799_999
 
 
 def watermarked_hourly(activity: DataFrame, delay: str = "120 minutes") -> DataFrame:

@@ -136,3 +136,22 @@ def test_live_updates_batch_counts_and_sliding(spark, scratch_dir):
     ck3, log3 = os.path.join(scratch_dir, "ck3"), os.path.join(scratch_dir, "log3")
     _run(totals.start_running_totals(spark, landing_stream(spark, folder, 1), ck3, log3, available_now=True, preview_rows=0))
     _same(totals.sliding_latest_from_log(spark, log3), replay.sliding_latest_changes(spark, tables))
+
+
+def test_exact_visitors_with_hour_watermark(spark, scratch_dir):
+    hour = 3_600_000
+    # Made-up visitors: hour 10 is finished once hour 13 arrives; its later row is ignored.
+    files = {
+        "p/0": (arrival(0), [line(10 * hour, visitor="a"), line(10 * hour + 1, visitor="b"), line(10 * hour, visitor="a")]),
+        "p/1": (arrival(1), [line(13 * hour, visitor="a")]),
+        "p/2": (arrival(2), [line(13 * hour, visitor="c"), line(12 * hour, visitor="d")]),
+        "p/3": (arrival(3), [line(10 * hour, visitor="z")]),
+    }
+    folder = landing_folder(files)
+    ck, log = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "log")
+    query = totals.start_running_visitors(
+        spark, landing_stream(spark, folder, 1), ck, log, exact=True, available_now=True, hour_watermark="2 hours"
+    )
+    _run(query)
+    got = {(r.timestamp_hour, r.unique_visitors) for r in totals.current_table(spark, log).collect()}
+    assert got == {(10 * hour, 2), (13 * hour, 2), (12 * hour, 1)}
