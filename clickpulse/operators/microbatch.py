@@ -166,18 +166,20 @@ def state_size(
 ) -> DataFrame:
     """Per batch (empty ones included): live keys and the events they hold.
 
-    Each segment adds one live key at its first batch and removes it, with
-    the events it held, at its eviction; per-batch changes are summed and
+    Each state row adds its batch's events at its slot (and one live key if
+    it starts a segment); a row that ends a segment evicted by ``last_slot``
+    also removes the key and the events it held at the eviction slot.  Both
+    changes come from one pass over the state, are summed per slot and
     accumulated with a blocked prefix sum.
     """
-    events = F.col("_batch_purchases") + F.col("_batch_cart_adds") + F.col("_batch_page_views")
-    adds = state.select("slot", F.col("restart").cast("bigint").alias("d_keys"), events.cast("bigint").alias("d_events"))
-    drops = evictions(state, last_slot).select(
-        F.col("evict_slot").alias("slot"),
-        F.lit(-1).cast("bigint").alias("d_keys"),
-        (-M.held_events()).cast("bigint").alias("d_events"),
-    )
-    changes = adds.unionByName(drops).groupBy("slot").agg(F.sum("d_keys").alias("d_keys"), F.sum("d_events").alias("d_events"))
+    batch_events = F.col("_batch_purchases") + F.col("_batch_cart_adds") + F.col("_batch_page_views")
+    add = F.struct(F.col("slot").alias("slot"), F.col("restart").cast("bigint").alias("d_keys"),
+                   batch_events.cast("bigint").alias("d_events"))
+    drop = F.struct(F.col("evict_slot").alias("slot"), F.lit(-1).cast("bigint").alias("d_keys"),
+                    (-M.held_events()).cast("bigint").alias("d_events"))
+    evicted = F.col("ends_segment") & (F.col("evict_slot") <= F.lit(last_slot))
+    deltas = state.select(F.inline(F.when(evicted, F.array(add, drop)).otherwise(F.array(add))))
+    changes = deltas.groupBy("slot").agg(F.sum("d_keys").alias("d_keys"), F.sum("d_events").alias("d_events"))
     slots = spark.range(first_slot, last_slot + 1).withColumnRenamed("id", "slot")
     filled = slots.join(changes, on="slot", how="left").withColumn(
         "_block", F.call_function("div", F.col("slot") - F.lit(first_slot), F.lit(block_batches))
