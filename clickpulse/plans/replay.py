@@ -34,7 +34,7 @@ def idle_expiry_final(rows: DataFrame, timeout_seconds: int, interval_seconds: i
     return B.live_after(state, last_slot, timeout_seconds, interval_seconds).select(*KEY, *COUNTS)
 
 
-def slotted_activity(
+def _slotted_activity(
     spark: SparkSession, tables_dir: str, interval_seconds: int = INTERVAL
 ) -> tuple[DataFrame, int, int]:
     """Valid activity rows with their batch slot, and the first and last slot with files."""
@@ -46,20 +46,20 @@ def slotted_activity(
 
 
 def _count_state(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
-    rows, first, last = slotted_activity(spark, tables_dir, interval_seconds)
+    rows, first, last = _slotted_activity(spark, tables_dir, interval_seconds)
     state = B.running_counts(B.segment(B.batch_counts(rows), timeout_seconds, interval_seconds))
     return state, first, last
 
 
 def _sketch_state(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
-    rows, first, last = slotted_activity(spark, tables_dir, interval_seconds)
+    rows, first, last = _slotted_activity(spark, tables_dir, interval_seconds)
     state = B.running_sketches(B.segment(B.batch_sketches(rows), timeout_seconds, interval_seconds))
     return state, first, last
 
 
 def stream_batch_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Action counts of each micro-batch alone, before any state."""
-    rows, _, _ = slotted_activity(spark, tables_dir)
+    rows, _, _ = _slotted_activity(spark, tables_dir)
     return B.with_batch_time(B.batch_counts(rows), INTERVAL).select("batch_time", *KEY, *COUNTS)
 
 
