@@ -42,6 +42,8 @@ def _slotted_activity(
         "slot", batch_slot(F.col("arrived_at"), interval_seconds)
     )
     bounds = lines.agg(F.min("slot").alias("first"), F.max("slot").alias("last")).first()
+    if bounds["first"] is None:  # no files, so no batches
+        return L.parse_lines(lines, keep=("slot",)), 0, -1
     return L.parse_lines(lines, keep=("slot",)), int(bounds["first"]), int(bounds["last"])
 
 

@@ -221,3 +221,10 @@ def test_published_view_with_longer_slide(spark):
     assert shown == {"P1": 1}
     shown = {r.product: r.page_view_count for r in replay.published_activity_snapshots(spark, tables).collect()}
     assert shown == {"P1": 3, "Other": 1}
+
+
+def test_replay_of_no_files_is_empty(spark):
+    tables = lines_table(spark, {})
+    for job in (replay.idle_expiry_state_size, replay.stream_idle_expiry_activity, replay.published_activity_snapshots,
+                replay.sliding_latest_changes, replay.stream_approx_visitors):
+        assert job(spark, tables).count() == 0
