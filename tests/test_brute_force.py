@@ -167,3 +167,28 @@ def test_tokens_match_model(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     got = {r.id: r.t for r in df.select("id", tokens(F.col("text")).alias("t")).collect()}
     assert got == {i: _model_tokens(t) for i, t in enumerate(texts)}
+
+
+def _model_report_date(day):
+    import calendar
+    import datetime as dt
+
+    year, month = (day.year + 1, 1) if day.month == 12 else (day.year, day.month + 1)
+    last_next = calendar.monthrange(year, month)[1]
+    if day.day == calendar.monthrange(day.year, day.month)[1]:
+        return dt.date(year, month, last_next)
+    return dt.date(year, month, min(day.day, last_next))
+
+
+def test_report_dates_match_calendar_model(spark):
+    import datetime as dt
+
+    from clickpulse.functions.calendar import report_date, utc_date
+
+    days = spark.range(-365, 47_500).select((F.col("id") * 86_400_000 + 3_600_000).alias("ms"))
+    got = days.select(utc_date(F.col("ms")).alias("d")).select("d", report_date(F.col("d")).alias("r")).collect()
+    assert len(got) == 47_865
+    epoch = dt.date(1970, 1, 1)
+    for row in got:
+        assert row.r == _model_report_date(row.d)
+    assert got[0].d == epoch - dt.timedelta(days=365)
