@@ -5,3 +5,27 @@ same parsing and aggregation expressions as the batch jobs, and writes
 through a checkpointed sink so that a stopped job resumes where it left
 off without losing or double counting input.
 """
+
+from contextlib import contextmanager
+
+
+@contextmanager
+def state_partitions(spark, partitions: int | None):
+    """Start a query with ``partitions`` state-store partitions.
+
+    A streaming query fixes its shuffle and state partition count when it
+    first starts (the checkpoint records it), and adaptive execution does not
+    apply to streams, so the count is chosen here for the state's expected
+    size rather than inherited from batch settings.  The session setting is
+    restored as soon as the query has started.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -26,6 +26,7 @@ from clickpulse.functions import metrics as M
 from clickpulse.functions.calendar import slot_start
 from clickpulse.operators import logs as L
 from clickpulse.streaming import changelog as CL
+from clickpulse.streaming import state_partitions
 
 KEY = M.KEY_COLUMNS
 COUNTS = M.COUNT_COLUMNS
@@ -101,6 +102,7 @@ def start_expiring_totals(
     view: str | None = "statefulActivityByProduct",
     trigger_seconds: int | None = 10,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Run the expiring totals, logging updates and tombstones per batch and republishing live keys."""
     changes = expiring_counts(L.parse_lines(lines, keep=("slot",)), timeout_seconds, interval_seconds)
@@ -115,7 +117,8 @@ def start_expiring_totals(
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
         writer = writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")
-    return writer.foreachBatch(handle).start()
+    with state_partitions(spark, partitions):
+        return writer.foreachBatch(handle).start()
 
 
 def live_keys(

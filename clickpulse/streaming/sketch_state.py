@@ -21,6 +21,7 @@ from clickpulse.functions import metrics as M
 from clickpulse.functions import sketches as H
 from clickpulse.operators import logs as L
 from clickpulse.operators import microbatch as B
+from clickpulse.streaming import state_partitions
 
 KEY = M.KEY_COLUMNS
 STATE_SCHEMA = "product string, timestamp_hour bigint, sketch binary, last_slot bigint"
@@ -91,7 +92,9 @@ def start_expiring_sketches(
     view: str | None = "VisitorsByProduct",
     trigger_seconds: int | None = 10,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
+    """Run the sketch state job; ``partitions`` sizes the per-batch merge (see ``state_partitions``)."""
     activity = L.parse_lines(lines, keep=("slot",)).select(*KEY, "slot", "visitor")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -110,7 +113,8 @@ def start_expiring_sketches(
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
         writer = writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")
-    return writer.foreachBatch(handle).start()
+    with state_partitions(spark, partitions):
+        return writer.foreachBatch(handle).start()
 
 
 def estimates(

@@ -22,6 +22,7 @@ from clickpulse.functions.calendar import MAX_TIMESTAMP_MS, MIN_TIMESTAMP_MS, sl
 from clickpulse.operators import logs as L
 from clickpulse.operators.microbatch import batch_counts, sliding_latest, with_batch_time
 from clickpulse.streaming import changelog as CL
+from clickpulse.streaming import state_partitions
 
 KEY = M.KEY_COLUMNS
 
@@ -98,13 +99,19 @@ def start_changes_query(
     available_now: bool = False,
     preview_rows: int = 0,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run an aggregation in update mode, logging each batch's changed keys."""
+    """Run an aggregation in update mode, logging each batch's changed keys.
+
+    ``partitions`` sets the state partition count on the first start (see
+    ``streaming.state_partitions``); a restarted query keeps its checkpoint's.
+    """
     writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
     writer = _trigger(writer, trigger_seconds, available_now)
-    return writer.foreachBatch(publish_changes(spark, log_dir, view, preview_rows)).start()
+    with state_partitions(spark, partitions):
+        return writer.foreachBatch(publish_changes(spark, log_dir, view, preview_rows)).start()
 
 
 def current_table(spark: SparkSession, log_dir: str, keys: tuple[str, ...] = KEY) -> DataFrame:
@@ -138,11 +145,13 @@ def start_running_totals(
     trigger_seconds: int | None = 10,
     available_now: bool = False,
     preview_rows: int = 10,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Never-expiring hourly totals, republished as ``view`` after every batch."""
     activity = L.parse_lines(lines, keep=("slot",))
     return start_changes_query(
-        running_counts(activity), spark, checkpoint_dir, log_dir, view, trigger_seconds, available_now, preview_rows
+        running_counts(activity), spark, checkpoint_dir, log_dir, view, trigger_seconds, available_now, preview_rows,
+        partitions=partitions,
     )
 
 
@@ -156,11 +165,14 @@ def start_running_visitors(
     trigger_seconds: int | None = 10,
     available_now: bool = False,
     hour_watermark: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Never-expiring distinct visitors per key: sketch estimates, or exact counts."""
     activity = L.parse_lines(lines)
     aggregated = exact_visitors(activity, hour_watermark) if exact else running_visitor_sketches(activity)
-    return start_changes_query(aggregated, spark, checkpoint_dir, log_dir, view, trigger_seconds, available_now)
+    return start_changes_query(
+        aggregated, spark, checkpoint_dir, log_dir, view, trigger_seconds, available_now, partitions=partitions
+    )
 
 
 def start_batch_counts(
@@ -172,6 +184,7 @@ def start_batch_counts(
     trigger_seconds: int | None = 10,
     available_now: bool = False,
     preview_rows: int = 10,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Action counts of each micro-batch alone, per key and arrival slot, before any state."""
     activity = L.parse_lines(lines, keep=("slot",))
@@ -183,7 +196,8 @@ def start_batch_counts(
             counts.show(preview_rows, truncate=False)
 
     writer = _trigger(activity.writeStream.option("checkpointLocation", checkpoint_dir), trigger_seconds, available_now)
-    return writer.foreachBatch(handle).start()
+    with state_partitions(spark, partitions):
+        return writer.foreachBatch(handle).start()
 
 
 def sliding_latest_from_log(

@@ -41,8 +41,10 @@ def start_watermarked_hourly(
     delay: str = "120 minutes",
     trigger_seconds: int | None = 10,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     activity = L.parse_lines(lines, with_ms=True)
     return start_changes_query(
-        watermarked_hourly(activity, delay), spark, checkpoint_dir, log_dir, None, trigger_seconds, available_now
+        watermarked_hourly(activity, delay), spark, checkpoint_dir, log_dir, None, trigger_seconds, available_now,
+        partitions=partitions,
     )

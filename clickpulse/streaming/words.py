@@ -12,6 +12,7 @@ from clickpulse.functions.words import decode_utf8
 from clickpulse.plans.kafka_jobs import word_counts_per_batch
 from clickpulse.sources import kafka as K
 from clickpulse.streaming import changelog as CL
+from clickpulse.streaming import state_partitions
 
 
 def start_word_count(
@@ -24,6 +25,7 @@ def start_word_count(
     trigger_seconds: int | None = 2,
     available_now: bool = False,
     preview_rows: int = 10,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Count each batch's words by message time slot and log them; print the first rows."""
     messages = (
@@ -43,7 +45,8 @@ def start_word_count(
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
         writer = writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")
-    return writer.foreachBatch(handle).start()
+    with state_partitions(spark, partitions):
+        return writer.foreachBatch(handle).start()
 
 
 def batch_word_counts(spark: SparkSession, log_dir: str) -> DataFrame:
