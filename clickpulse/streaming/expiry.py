@@ -149,9 +149,14 @@ def evictions(spark: SparkSession, log_dir: str, interval_seconds: int = 10) ->
 
 
 def updates(spark: SparkSession, log_dir: str, interval_seconds: int = 10) -> DataFrame:
-    """Every logged update: the key's counts since its last restart after each of its batches,
-    with page views per purchase beside the key."""
+    """The key's counts since its last restart after each arrival slot with its rows,
+    with page views per purchase beside the key.
+
+    When one slot's files are split over two triggers, the key is logged
+    twice for that slot; the later batch holds the slot's final state.
+    """
     log = CL.read_log(spark, log_dir).where(F.col("kind") == UPDATE)
+    log = CL.latest_per_key(log.drop("kind"), (*KEY, "slot"))
     return log.select(slot_start(F.col("slot"), interval_seconds).alias("batch_time"), *KEY, *COUNTS).withColumn(
         "under_exposed", M.under_exposed(F.col("page_view_count"), F.col("purchase_count"))
     )
