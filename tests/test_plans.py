@@ -56,3 +56,15 @@ def test_one_hour_reads_one_partition(spark, scratch_dir):
     assert dict(store.dtypes)["timestamp_hour"] == "bigint"
     append_hourly_report(report, scratch_dir + "/store")
     assert read_hourly_report(spark, scratch_dir + "/store").count() == 2 * report.count()
+
+
+def test_broker_source_needs_the_connector(spark):
+    from clickpulse.sources.kafka import read_kafka
+
+    try:
+        df = read_kafka(spark, "localhost:9", "weblog-lines", stream=True)
+    except Exception as error:
+        if "kafka" in str(error).lower():
+            pytest.skip("Kafka connector is not on the classpath")
+        raise
+    assert {"key", "value", "topic", "partition", "offset", "timestamp"} <= set(df.columns)
