@@ -36,3 +36,23 @@ def latest_per_key(log: DataFrame, keys: tuple[str, ...], order: str = "batch_id
     others = [c for c in log.columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
     return latest.select(*keys, "_latest.*")
+
+
+def define_latest_view(spark: SparkSession, view: str, log_dir: str, keys: tuple[str, ...], columns: list[str]) -> None:
+    """Define ``view`` as the newest row of each key in a change log.
+
+    The view is stored as SQL over the log folder, so every query against it
+    lists the folder afresh and sees the batches committed so far; it is
+    defined once per run rather than rebuilt after every batch.
+    """
+    others = [c for c in columns if c not in keys and c != "batch_id"]
+    quoted = ", ".join(f"`{c}`" for c in others)
+    key_list = ", ".join(f"`{k}`" for k in keys)
+    location = log_dir.replace("`", "``")
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY VIEW `{view}` AS
+        SELECT {key_list}, latest.* FROM (
+            SELECT {key_list}, max_by(struct({quoted}), batch_id) AS latest
+            FROM parquet.`{location}` GROUP BY {key_list}
+        )"""
+    )

@@ -106,11 +106,13 @@ def start_expiring_totals(
 ) -> StreamingQuery:
     """Run the expiring totals, logging updates and tombstones per batch and republishing live keys."""
     changes = expiring_counts(L.parse_lines(lines, keep=("slot",)), timeout_seconds, interval_seconds)
+    defined = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         CL.write_batch(batch, log_dir, batch_id)
-        if view:
-            live_keys(spark, log_dir, timeout_seconds, interval_seconds).createOrReplaceTempView(view)
+        if view and not defined:
+            define_live_view(spark, view, log_dir, timeout_seconds, interval_seconds)
+            defined.append(view)
 
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -121,6 +123,31 @@ def start_expiring_totals(
         return writer.foreachBatch(handle).start()
 
 
+def define_live_view(spark: SparkSession, view: str, log_dir: str, timeout_seconds: int, interval_seconds: int = 10) -> None:
+    """Define ``view`` as the live keys of a change log, resolved afresh by every query.
+
+    A key is live when its newest entry is an update no more than the
+    timeout older than the newest slot logged (expiry applied on read).
+    """
+    location = log_dir.replace("`", "``")
+    counts = ", ".join(COUNTS)
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY VIEW `{view}` AS
+        SELECT product, timestamp_hour, latest.purchase_count, latest.add_to_cart_count, latest.page_view_count,
+               CASE WHEN latest.purchase_count = 0 THEN 0
+                    ELSE latest.page_view_count div latest.purchase_count END AS under_exposed
+        FROM (
+            SELECT product, timestamp_hour,
+                   max_by(struct(kind, slot, {counts}), slot * 2 + CASE WHEN kind = '{UPDATE}' THEN 1 ELSE 0 END)
+                       AS latest
+            FROM parquet.`{location}` GROUP BY product, timestamp_hour
+        )
+        WHERE latest.kind = '{UPDATE}'
+          AND ((SELECT max(slot) FROM parquet.`{location}`) - latest.slot) * {int(interval_seconds)}
+              <= {int(timeout_seconds)}"""
+    )
+
+
 def live_keys(
     spark: SparkSession, log_dir: str, timeout_seconds: int, interval_seconds: int = 10, as_of_slot: int | None = None
 ) -> DataFrame:

@@ -106,7 +106,7 @@ def start_expiring_sketches(
             _version_path(state_dir, batch_id)
         )
         if view:
-            estimates(spark, state_dir, timeout_seconds, interval_seconds).createOrReplaceTempView(view)
+            define_estimate_view(spark, view, _version_path(state_dir, batch_id), timeout_seconds, interval_seconds)
 
     writer = activity.writeStream.option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -117,6 +117,24 @@ def start_expiring_sketches(
         return writer.foreachBatch(handle).start()
 
 
+def define_estimate_view(
+    spark: SparkSession, view: str, version_dir: str, timeout_seconds: int | None, interval_seconds: int = 10
+) -> None:
+    """Point ``view`` at one state version: estimates of its live keys (expiry applied on read)."""
+    location = version_dir.replace("`", "``")
+    live = "TRUE"
+    if timeout_seconds is not None:
+        live = (
+            f"((SELECT max(last_slot) FROM parquet.`{location}`) - last_slot) * {int(interval_seconds)}"
+            f" <= {int(timeout_seconds)}"
+        )
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY VIEW `{view}` AS
+        SELECT product, timestamp_hour, hll_sketch_estimate(sketch) AS unique_visitors
+        FROM parquet.`{location}` WHERE {live}"""
+    )
+
+
 def estimates(
     spark: SparkSession, state_dir: str, timeout_seconds: int | None = 7200, interval_seconds: int = 10,
     as_of_slot: int | None = None,

@@ -74,15 +74,21 @@ def publish_changes(
     interval_seconds: int = 10,
     keys: tuple[str, ...] = KEY,
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` handler: log the batch's changed keys, republish the view, print a preview."""
+    """``foreachBatch`` handler: log the batch's changed keys, keep the view current, print a preview.
+
+    The view is defined over the change log once per run (see
+    ``changelog.define_latest_view``), so publishing costs nothing per batch.
+    """
+    defined = []
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         rows = changed
         if "last_slot" in changed.columns:
             rows = changed.withColumn("batch_time", slot_start(F.col("last_slot"), interval_seconds))
         CL.write_batch(rows, log_dir, batch_id)
-        if view:
-            CL.latest_per_key(CL.read_log(spark, log_dir), keys).drop("batch_id").createOrReplaceTempView(view)
+        if view and not defined:
+            CL.define_latest_view(spark, view, log_dir, keys, rows.columns)
+            defined.append(view)
         if preview_rows:
             rows.show(preview_rows, truncate=False)
 

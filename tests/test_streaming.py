@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import functions as F
 
 from clickpulse.plans import replay, weblog_reports
 from clickpulse.streaming import expiry, sketch_state, totals, watermark, words
@@ -155,3 +156,18 @@ def test_exact_visitors_with_hour_watermark(spark, scratch_dir):
     _run(query)
     got = {(r.timestamp_hour, r.unique_visitors) for r in totals.current_table(spark, log).collect()}
     assert got == {(10 * hour, 2), (13 * hour, 2), (12 * hour, 1)}
+
+
+def test_published_views_follow_the_logs(spark, scratch_dir):
+    files = _files()
+    folder = landing_folder(files)
+    tables = lines_table(spark, files)
+    ck, log = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "log")
+    _run(expiry.start_expiring_totals(spark, landing_stream(spark, folder, 2), ck, log, timeout_seconds=34,
+                                      view="liveTotals", available_now=True))
+    _same(spark.table("liveTotals"), replay.stream_idle_expiry_activity(spark, tables).withColumn(
+        "under_exposed", F.when(F.col("purchase_count") == 0, 0).otherwise(F.expr("page_view_count div purchase_count"))))
+    ck2, state = os.path.join(scratch_dir, "ck2"), os.path.join(scratch_dir, "state")
+    _run(sketch_state.start_expiring_sketches(spark, landing_stream(spark, folder, 2), ck2, state, timeout_seconds=34,
+                                              view="liveVisitors", available_now=True))
+    _same(spark.table("liveVisitors"), replay.stream_approx_visitors(spark, tables, timeout_seconds=34))
