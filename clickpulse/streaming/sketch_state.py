@@ -101,10 +101,12 @@ def start_expiring_sketches(
         previous = read_version(spark, state_dir, batch_id - 1)
         if batch_id > 0 and previous.isEmpty():
             previous = read_version(spark, state_dir, latest_version(spark, state_dir))
+        batch = batch.persist()  # read for the clock and for the merge
         now_slot = batch.agg(F.max("slot")).first()[0]
         merge_batch(previous, batch, timeout_seconds, interval_seconds, now_slot).write.mode("overwrite").parquet(
             _version_path(state_dir, batch_id)
         )
+        batch.unpersist()
         if view:
             define_estimate_view(spark, view, _version_path(state_dir, batch_id), timeout_seconds, interval_seconds)
 

@@ -85,12 +85,15 @@ def publish_changes(
         rows = changed
         if "last_slot" in changed.columns:
             rows = changed.withColumn("batch_time", slot_start(F.col("last_slot"), interval_seconds))
+        if preview_rows:
+            rows = rows.persist()  # written and shown: compute the batch once
         CL.write_batch(rows, log_dir, batch_id)
         if view and not defined:
             CL.define_latest_view(spark, view, log_dir, keys, rows.columns)
             defined.append(view)
         if preview_rows:
             rows.show(preview_rows, truncate=False)
+            rows.unpersist()
 
     return handle
 
@@ -197,9 +200,12 @@ def start_batch_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = with_batch_time(batch_counts(batch), interval_seconds).select("batch_time", *KEY, *M.COUNT_COLUMNS)
+        if preview_rows:
+            counts = counts.persist()
         CL.write_batch(counts, log_dir, batch_id)
         if preview_rows:
             counts.show(preview_rows, truncate=False)
+            counts.unpersist()
 
     writer = _trigger(activity.writeStream.option("checkpointLocation", checkpoint_dir), trigger_seconds, available_now)
     with state_partitions(spark, partitions):

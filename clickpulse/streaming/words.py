@@ -36,9 +36,12 @@ def start_word_count(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = word_counts_per_batch(batch, interval_seconds)
+        if preview_rows:
+            counts = counts.persist()  # written and shown: compute the batch once
         CL.write_batch(counts, log_dir, batch_id)
         if preview_rows:
             counts.show(preview_rows, truncate=False)
+            counts.unpersist()
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint_dir)
     if available_now:
