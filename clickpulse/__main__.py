@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     stream.add_argument("--timeout-seconds", type=int, default=7200, help="idle timeout of expiry and sketches")
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    stream.add_argument("--partitions", type=int, default=None, help="state partitions, fixed on the first start")
     return parser
 
 
@@ -67,6 +68,7 @@ def _start_stream(spark: SparkSession, args):
     common = dict(trigger_seconds=args.trigger_seconds, available_now=args.available_now)
     if args.job == "ingest":
         return totals.start_ingest(lines.drop("slot"), args.checkpoint, args.output, **common)
+    common["partitions"] = args.partitions
     if args.job == "totals":
         return totals.start_running_totals(spark, lines, args.checkpoint, args.output, **common)
     if args.job == "batch-counts":

@@ -15,3 +15,18 @@ def test_report_writes_parquet(spark, scratch_dir):
     target = os.path.join(scratch_dir, "out")
     assert main(["report", "hourly_under_exposed", "--tables", data_dir("sf0.001"), "--output", target]) == 0
     assert "under_exposed" in spark.read.parquet(target).columns
+
+
+def test_stream_command_runs_to_completion(spark, scratch_dir):
+    from tests.builders import arrival, landing_folder, line
+
+    # Made-up landed lines.
+    folder = landing_folder({"p/0": (arrival(0), [line(1), line(2, "purchase")]), "p/1": (arrival(1), [line(3)])})
+    out = os.path.join(scratch_dir, "log")
+    args = ["stream", "totals", "--landing", folder, "--checkpoint", os.path.join(scratch_dir, "ck"),
+            "--output", out, "--available-now", "--max-files", "1", "--partitions", "4"]
+    assert main(args) == 0
+    from clickpulse.streaming.totals import current_table
+
+    row = current_table(spark, out).first()
+    assert (row.purchase_count, row.page_view_count) == (1, 2)
