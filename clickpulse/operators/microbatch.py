@@ -103,6 +103,33 @@ def running_sketches(segmented: DataFrame) -> DataFrame:
     return segmented.withColumn("sketch", union).withColumn("unique_visitors", H.estimate(F.col("sketch")))
 
 
+def final_sketches(segmented: DataFrame, upto_slot: int | None = None) -> DataFrame:
+    """Each key's sketch since its last restart, as of batch ``upto_slot`` (default: the end).
+
+    Only the final state is wanted here, so sketches are unioned per life
+    segment (combined map-side) rather than after every batch; the rows
+    have the shape of a key's latest state (``slot`` of its last batch with
+    rows, no ``next_slot``).
+    """
+    rows = segmented if upto_slot is None else segmented.where(F.col("slot") <= F.lit(upto_slot))
+    per_segment = rows.groupBy(*KEY, "seg").agg(
+        H.merge_sketches(F.col("sketch")).alias("sketch"), F.max("slot").alias("slot")
+    )
+    latest = per_segment.groupBy(*KEY).agg(F.max_by(F.struct("sketch", "slot"), F.col("seg")).alias("_s"))
+    return latest.select(
+        *KEY,
+        F.col("_s.slot").alias("slot"),
+        F.col("_s.sketch").alias("sketch"),
+        H.estimate(F.col("_s.sketch")).alias("unique_visitors"),
+        F.lit(None).cast("bigint").alias("next_slot"),
+    )
+
+
+def window_end(first_slot: int, last_slot: int, slide_batches: int = 1) -> int:
+    """Last batch of the newest published window."""
+    return last_slot - (last_slot - first_slot) % slide_batches
+
+
 def with_batch_time(df: DataFrame, interval_seconds: int, slot: str = "slot", name: str = "batch_time") -> DataFrame:
     return df.withColumn(name, slot_start(F.col(slot), interval_seconds))
 
@@ -136,7 +163,7 @@ def latest_in_window(
     ``last_slot``.  Each key shows its state as of the latest batch of that
     window after which it was live.
     """
-    end = last_slot - (last_slot - first_slot) % slide_batches
+    end = window_end(first_slot, last_slot, slide_batches)
     start = max(end - window_batches + 1, first_slot)
     upto = state.where(F.col("slot") <= F.lit(end))
     latest = upto.where(F.col("next_slot").isNull() | (F.col("next_slot") > F.lit(end)))

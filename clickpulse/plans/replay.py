@@ -54,11 +54,18 @@ def _count_state(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
 
 
 def _sketch_state(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
+    """Running visitor sketches after every batch of every key."""
     rows, first, last = _slotted_activity(spark, tables_dir, interval_seconds)
     state = B.running_sketches(B.segment(B.batch_sketches(rows), timeout_seconds, interval_seconds))
     return state, first, last
 
 
+def _sketch_segments(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
+    """Per-batch visitor sketches with their key's life segment, for final-state reports."""
+    rows, first, last = _slotted_activity(spark, tables_dir, interval_seconds)
+    return B.segment(B.batch_sketches(rows), timeout_seconds, interval_seconds), first, last
+
+
 def stream_batch_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Action counts of each micro-batch alone, before any state."""
     rows, _, _ = _slotted_activity(spark, tables_dir)
@@ -151,8 +158,8 @@ def stream_visitor_estimate_updates(
 
 def stream_approx_visitors(spark: SparkSession, tables_dir: str, timeout_seconds: int = MAIN_TIMEOUT) -> DataFrame:
     """Visitor estimates of keys live after the last batch under the 120-minute timeout."""
-    state, _, last = _sketch_state(spark, tables_dir, timeout_seconds)
-    return B.live_after(state, last, timeout_seconds, INTERVAL).select(*KEY, "unique_visitors")
+    segments, _, last = _sketch_segments(spark, tables_dir, timeout_seconds)
+    return B.live_after(B.final_sketches(segments), last, timeout_seconds, INTERVAL).select(*KEY, "unique_visitors")
 
 
 def published_visitor_snapshots(
@@ -163,14 +170,14 @@ def published_visitor_snapshots(
     timeout_seconds: int = MAIN_TIMEOUT,
 ) -> DataFrame:
     """The published visitor view after the last batch: latest estimate per key over the newest window."""
-    state, first, last = _sketch_state(spark, tables_dir, timeout_seconds)
-    shown = B.latest_in_window(
-        state, first, last, window_seconds // INTERVAL, timeout_seconds, INTERVAL, slide_seconds // INTERVAL
-    )
+    segments, first, last = _sketch_segments(spark, tables_dir, timeout_seconds)
+    slide = slide_seconds // INTERVAL
+    final = B.final_sketches(segments, B.window_end(first, last, slide))
+    shown = B.latest_in_window(final, first, last, window_seconds // INTERVAL, timeout_seconds, INTERVAL, slide)
     return shown.select(*KEY, "unique_visitors")
 
 
 def stream_running_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Never-expiring visitor estimates after the last batch."""
-    state, _, _ = _sketch_state(spark, tables_dir, B.NEVER)
-    return B.live_after(state, None, B.NEVER, INTERVAL).select(*KEY, "unique_visitors")
+    segments, _, _ = _sketch_segments(spark, tables_dir, B.NEVER)
+    return B.final_sketches(segments).select(*KEY, "unique_visitors")
