@@ -103,6 +103,26 @@ def running_sketches(segmented: DataFrame) -> DataFrame:
     return segmented.withColumn("sketch", union).withColumn("unique_visitors", H.estimate(F.col("sketch")))
 
 
+def final_counts(segmented: DataFrame, upto_slot: int | None = None) -> DataFrame:
+    """Each key's counts since its last restart, as of batch ``upto_slot`` (default: the end).
+
+    Sums per life segment (combined map-side) and keeps the newest segment,
+    in the shape of a key's latest state (``slot`` of its last batch with
+    rows, no ``next_slot``).
+    """
+    rows = segmented if upto_slot is None else segmented.where(F.col("slot") <= F.lit(upto_slot))
+    per_segment = rows.groupBy(*KEY, "seg").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in M.COUNT_COLUMNS], F.max("slot").alias("slot")
+    )
+    latest = per_segment.groupBy(*KEY).agg(F.max_by(F.struct(*M.COUNT_COLUMNS, "slot"), F.col("seg")).alias("_s"))
+    return latest.select(
+        *KEY,
+        *[F.col(f"_s.{c}").alias(c) for c in M.COUNT_COLUMNS],
+        F.col("_s.slot").alias("slot"),
+        F.lit(None).cast("bigint").alias("next_slot"),
+    )
+
+
 def final_sketches(segmented: DataFrame, upto_slot: int | None = None) -> DataFrame:
     """Each key's sketch since its last restart, as of batch ``upto_slot`` (default: the end).
 

@@ -30,7 +30,7 @@ SLIDE_SECONDS = 10  # slide of the published snapshot window
 
 def idle_expiry_final(rows: DataFrame, timeout_seconds: int, interval_seconds: int, last_slot: int) -> DataFrame:
     """Counts of every key live after batch ``last_slot`` under idle expiry."""
-    state = B.running_counts(B.segment(B.batch_counts(rows), timeout_seconds, interval_seconds))
+    state = B.final_counts(B.segment(B.batch_counts(rows), timeout_seconds, interval_seconds))
     return B.live_after(state, last_slot, timeout_seconds, interval_seconds).select(*KEY, *COUNTS)
 
 
@@ -53,6 +53,12 @@ def _count_state(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
     return state, first, last
 
 
+def _count_segments(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
+    """Per-batch counts with their key's life segment, for final-state reports."""
+    rows, first, last = _slotted_activity(spark, tables_dir, interval_seconds)
+    return B.segment(B.batch_counts(rows), timeout_seconds, interval_seconds), first, last
+
+
 def _sketch_state(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
     """Running visitor sketches after every batch of every key."""
     rows, first, last = _slotted_activity(spark, tables_dir, interval_seconds)
@@ -87,15 +93,15 @@ def stream_under_exposed_updates(spark: SparkSession, tables_dir: str, timeout_s
 
 def stream_under_exposed(spark: SparkSession, tables_dir: str, timeout_seconds: int = MAIN_TIMEOUT) -> DataFrame:
     """Keys live after the last batch under the 120-minute timeout, with views per purchase."""
-    state, _, last = _count_state(spark, tables_dir, timeout_seconds)
-    live = B.live_after(state, last, timeout_seconds, INTERVAL).select(*KEY, *COUNTS)
+    segments, _, last = _count_segments(spark, tables_dir, timeout_seconds)
+    live = B.live_after(B.final_counts(segments), last, timeout_seconds, INTERVAL).select(*KEY, *COUNTS)
     return live.withColumn("under_exposed", M.under_exposed(F.col("page_view_count"), F.col("purchase_count")))
 
 
 def stream_idle_expiry_activity(spark: SparkSession, tables_dir: str, timeout_seconds: int = SHORT_TIMEOUT) -> DataFrame:
     """Keys live after the last batch under the 34-second timeout."""
-    state, _, last = _count_state(spark, tables_dir, timeout_seconds)
-    return B.live_after(state, last, timeout_seconds, INTERVAL).select(*KEY, *COUNTS)
+    segments, _, last = _count_segments(spark, tables_dir, timeout_seconds)
+    return B.live_after(B.final_counts(segments), last, timeout_seconds, INTERVAL).select(*KEY, *COUNTS)
 
 
 def idle_expiry_evictions(spark: SparkSession, tables_dir: str, timeout_seconds: int = SHORT_TIMEOUT) -> DataFrame:
@@ -128,24 +134,24 @@ def published_activity_snapshots(
     timeout_seconds: int = MAIN_TIMEOUT,
 ) -> DataFrame:
     """The published view after the last batch: latest state per key over the newest window."""
-    state, first, last = _count_state(spark, tables_dir, timeout_seconds)
-    shown = B.latest_in_window(
-        state, first, last, window_seconds // INTERVAL, timeout_seconds, INTERVAL, slide_seconds // INTERVAL
-    )
+    segments, first, last = _count_segments(spark, tables_dir, timeout_seconds)
+    slide = slide_seconds // INTERVAL
+    final = B.final_counts(segments, B.window_end(first, last, slide))
+    shown = B.latest_in_window(final, first, last, window_seconds // INTERVAL, timeout_seconds, INTERVAL, slide)
     return shown.select(*KEY, *COUNTS)
 
 
 def stream_state_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed totals table after the last batch, with the last batch that changed each key."""
-    state, _, _ = _count_state(spark, tables_dir, B.NEVER)
-    latest = B.live_after(state, None, B.NEVER, INTERVAL)
+    segments, _, _ = _count_segments(spark, tables_dir, B.NEVER)
+    latest = B.final_counts(segments)
     return latest.select(*KEY, *COUNTS, slot_start(F.col("slot"), INTERVAL).alias("last_batch_time"))
 
 
 def stream_running_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Never-expiring totals after the last batch."""
-    state, _, _ = _count_state(spark, tables_dir, B.NEVER)
-    return B.live_after(state, None, B.NEVER, INTERVAL).select(*KEY, *COUNTS)
+    segments, _, _ = _count_segments(spark, tables_dir, B.NEVER)
+    return B.final_counts(segments).select(*KEY, *COUNTS)
 
 
 def stream_visitor_estimate_updates(
