@@ -30,7 +30,11 @@ CACHED_WORDS = 1_000_000
 CACHED_WORD_CHARS = 64
 _SPACE = re.compile("[ \n]")
 # A stop or comma after a letter is a token of its own, unless more signs follow it.
-_WORD_STOP = re.compile("(?<=[a-z])[.,](?= )")
+_WORD_STOP = re.compile("(?<=[a-zß-öø-ÿ])[.,](?= )")
+# Texts and new words are encoded in groups, which bounds the memory that a batch needs.
+_GROUP_CHARS = 500_000
+_GROUP_WORDS = 1_000
+_BREAK = "\0"
 
 
 def vocabulary_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -51,9 +55,24 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.leaf_chars = leaf_chars
         self._words: dict[str, bytes] = {"": b""}
-        if self._library(["a\n b"]) != [b"".join(self._library(["a", "b"]))]:
+        self._break = np.frombuffer(self._library([_BREAK])[0], ID_TYPE)
+        if len(self._break) != 1 or self._library(["a\n b"]) != [b"".join(self._library(["a", "b"]))]:
             raise ValueError(f"{path} keeps white space, so its texts can't be joined at it")
 
+    def _new_words(self, words: list[str]) -> dict[str, bytes]:
+        """Encodings of words without spaces, many in one text with a sign between that none of them has."""
+        out = {w: self._library([w])[0] for w in words if _BREAK in w}
+        words = [w for w in words if w not in out]
+        for at in range(0, len(words), _GROUP_WORDS):
+            group = words[at : at + _GROUP_WORDS]
+            ids = np.frombuffer(self._library([f" {_BREAK} ".join(group)])[0], ID_TYPE)
+            cuts = np.flatnonzero(ids == self._break[0]).tolist()
+            packed = ids.tobytes()
+            out.update(
+                (w, packed[4 * (a + 1) : 4 * b]) for w, a, b in zip(group, [-1, *cuts], [*cuts, len(ids)], strict=True)
+            )
+        return out
+
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=ID_TYPE).tobytes() for x in found]
@@ -61,8 +80,12 @@ class TextEncoder:
     @staticmethod
     def _spaced(text: str) -> str:
         """The text with fewer different words between its spaces, and the same encoding."""
-        if text.isascii() and "<|" not in text:
-            text = text.lower()
+        if "<|" not in text:
+            try:
+                text.encode("latin-1")  # among these characters, case and composition don't depend on each other
+                text = text.lower()
+            except UnicodeEncodeError:
+                pass
         return _WORD_STOP.sub(r" \g<0>", text.replace("\n", " "))
 
     def _leaves(self, texts: list[str]) -> list[bytes]:
@@ -70,8 +93,8 @@ class TextEncoder:
         split = [self._spaced(x).split(" ") for x in texts]
         if len(self._words) > CACHED_WORDS:
             self._words = {"": b""}
-        new = list(set().union(*split) - self._words.keys())
-        known = dict(zip(new, self._library(new), strict=True))
+        new = list(set().union(*split).difference(self._words))
+        known = self._new_words(new)
         self._words.update((w, ids) for w, ids in known.items() if len(w) <= CACHED_WORD_CHARS)
         if any(len(w) > CACHED_WORD_CHARS for w in known):
             return [b"".join([known[w] if w in known else self._words[w] for w in words]) for words in split]
@@ -106,9 +129,20 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [self._pieces(0, len(x)) for x in texts]
-        leaves = iter(self._leaves([x[a:b] for x, cuts in zip(texts, pieces, strict=True) for a, b in cuts]))
+        leaves = self._in_groups([x[a:b] for x, cuts in zip(texts, pieces, strict=True) for a, b in cuts])
         return [self._tree(x, 0, len(x), leaves) for x in texts]
 
+    def _in_groups(self, texts: list[str]) -> Iterator[bytes]:
+        group: list[str] = []
+        size = 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= _GROUP_CHARS:
+                yield from self._leaves(group)
+                group, size = [], 0
+        yield from self._leaves(group)
+
     def decode(self, ids: list[bytes]) -> list[str]:
         """Texts of the ids, special tokens included."""
         return self.tokenizer.decode_batch([np.frombuffer(x, ID_TYPE).tolist() for x in ids], skip_special_tokens=False)
