@@ -27,8 +27,9 @@ from clickpulse.llm.tokens import plain_words
 WORDS = 1 << 18
 MAX_LABELLED = 40_000
 DISCOUNT = 0.75
-#: Share of the labelled documents that must hold a word for its own counts to matter.
-MIN_DOCUMENT_SHARE = 0.004
+#: A word's own counts matter if this share of the labelled documents' square root holds it.
+#: Chance differences between the classes grow with that root, too.
+MIN_ROOT_SHARE = 1 / 3
 _CONTEXTS = 64
 
 
@@ -92,7 +93,7 @@ def word_weights(training: DataFrame, shared: np.ndarray) -> np.ndarray:
     found = found[found["word"] >= 0]
     counts = np.zeros((2, WORDS))
     counts[:, found["word"].to_numpy()] = found[["ordinary", "toxic"]].to_numpy().T
-    known = counts.sum(axis=0) >= max(3, MIN_DOCUMENT_SHARE * n_documents)
+    known = counts.sum(axis=0) >= max(3, MIN_ROOT_SHARE * np.sqrt(n_documents))
     kept = np.where(known, np.maximum(counts - DISCOUNT, 0), 0)
     mass = np.where(known, counts, 0).sum(axis=1)
     if not mass.all():
