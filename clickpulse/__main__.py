@@ -64,7 +64,7 @@ def _start_stream(spark: SparkSession, args):
     from clickpulse.streaming import expiry, sketch_state, totals, watermark
     from clickpulse.streaming.sources import landing_stream
 
-    lines = landing_stream(spark, args.landing, args.max_files)
+    lines = landing_stream(spark, args.landing, args.max_files, numbered=args.job == "ingest")
     common = dict(trigger_seconds=args.trigger_seconds, available_now=args.available_now)
     if args.job == "ingest":
         return totals.start_ingest(lines.drop("slot"), args.checkpoint, args.output, **common)

@@ -1,7 +1,6 @@
 """Map the generic ``events`` feed onto log-line activity rows.
 
-The feed has no referrer, page or product, so stand-ins are derived from
-its own columns: the action from ``event_type``, the visitor from
+The feed has no product, so a stand-in is derived from its own columns: the action from ``event_type``, the visitor from
 ``user_id`` and the product from the ``k`` field of the JSON ``props``
 (ten products).  Rows without a time or without ``k`` are dropped.  The
 time is read as UTC whatever the session zone.
@@ -15,9 +14,6 @@ from pyspark.sql import functions as F
 from clickpulse.functions import parsing as P
 from clickpulse.functions.numeric import floor_div
 
-# Stand-in referrers, picked by event_id modulo their count.
-REFERRERS = ("Google", "Bing", "Yahoo", "Twitter", "Facebook", "Other", "Direct", "Internal")
-PAGES = 15
 PRODUCTS = 10
 
 
@@ -30,12 +26,6 @@ def events_as_activity(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         .when(F.col("event_type") == "click", F.lit("add_to_cart"))
         .otherwise(F.coalesce(F.col("event_type"), F.lit("")))
     )
-    eid = F.col("event_id")
-    referrer = F.element_at(F.array(*[F.lit(r) for r in REFERRERS]), (F.pmod(eid, F.lit(len(REFERRERS))) + 1).cast("int"))
-    prev_page = F.when(
-        F.pmod(eid, F.lit(len(REFERRERS))) == len(REFERRERS) - 1,
-        F.concat(F.lit("Page-"), F.pmod(F.call_function("div", eid, F.lit(8)), F.lit(PAGES)).cast("string")),
-    ).otherwise(F.lit(""))
     return (
         events.where(F.col("ts").isNotNull())
         .select(*[F.col(c) for c in keep], ms.alias("ms"), "event_id", "event_type", "user_id", k.alias("_k"))
@@ -43,12 +33,8 @@ def events_as_activity(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         .select(
             *[F.col(c) for c in keep],
             P.hour_bucket(F.col("ms")).alias("timestamp_hour"),
-            referrer.alias("referrer"),
             action.alias("action"),
-            prev_page.alias("prevPage"),
             F.coalesce(F.concat(F.lit("Visitor-"), F.col("user_id").cast("string")), F.lit("")).alias("visitor"),
-            F.concat(F.lit("Page-"), F.pmod(eid, F.lit(PAGES)).cast("string")).alias("page"),
             F.concat(F.lit("Product-"), (F.col("_k") % PRODUCTS).cast("string")).alias("product"),
-            F.create_map().cast("map<string,string>").alias("inputProps"),
         )
     )

@@ -1,95 +1,33 @@
-"""Running totals with idle expiry, as a stateful streaming operator.
-
-The clock is the arrival slot of the files a row came from (the interval a
-file landed in), so a job that processes files as they land expires keys on
-the same schedule as one that replays the folder later.  A key that gets no
-rows for more than ``timeout`` seconds is evicted: the eviction is logged as
-a tombstone with the totals it held, and later rows restart it from zero.
-
-Per key and batch, Spark hands the group's rows to the state function as
-Arrow batches; the function sums them per slot with pandas, so Python never
-loops over rows.  The timeout is an event-time timeout on the slot clock, so
-idle keys are evicted even in batches that carry none of their rows.
+"""Running totals with idle expiry, kept as a log of counts per key and arrival slot.
+
+Each micro-batch adds the counts of its rows per (product, hour) and arrival
+slot, the interval in which their file landed.  What the totals are after any
+slot, which keys are live and which have expired follows from the log by the
+same rules as in batch replays.  So the answers don't depend on how files are
+dealt over micro-batches: several files of a slot may come in different
+batches, late files count in the slot they landed in, and a retried batch
+replaces its own part of the log.
+
+A key that gets no rows for more than ``timeout`` seconds is dropped; later
+rows restart it from zero.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickpulse.functions import metrics as M
 from clickpulse.functions.calendar import slot_start
 from clickpulse.operators import logs as L
+from clickpulse.operators import microbatch as B
 from clickpulse.streaming import changelog as CL
 from clickpulse.streaming import state_partitions
 
 KEY = M.KEY_COLUMNS
 COUNTS = M.COUNT_COLUMNS
-UPDATE = "update"
-EVICT = "evict"
-
-OUTPUT_SCHEMA = (
-    "product string, timestamp_hour bigint, kind string, slot bigint, "
-    "purchase_count bigint, add_to_cart_count bigint, page_view_count bigint"
-)
-STATE_SCHEMA = "last_slot bigint, purchase_count bigint, add_to_cart_count bigint, page_view_count bigint"
-
-
-def expiring_counts_function(timeout_seconds: int, interval_seconds: int):
-    """State function for ``applyInPandasWithState`` implementing idle expiry."""
-    idle_slots = timeout_seconds // interval_seconds
-    slot_ms = interval_seconds * 1000
-
-    def record(key, kind, slot, counts):
-        return (key[0], key[1], kind, int(slot), int(counts[0]), int(counts[1]), int(counts[2]))
-
-    def update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        out = []
-        if state.hasTimedOut:
-            last, p, c, v = state.get
-            out.append(record(key, EVICT, last + idle_slots + 1, (p, c, v)))
-            state.remove()
-        else:
-            sums = [pdf.groupby("slot")[list(COUNTS)].sum() for pdf in pdfs]
-            per_slot = pd.concat(sums).groupby(level=0).sum().sort_index()
-            current = list(state.get) if state.exists else None
-            for slot, row in per_slot.iterrows():
-                if current is not None and (slot - 1 - current[0]) * interval_seconds > timeout_seconds:
-                    out.append(record(key, EVICT, current[0] + idle_slots + 1, current[1:]))
-                    current = None
-                if current is None:
-                    current = [slot, 0, 0, 0]
-                current = [slot, current[1] + int(row.iloc[0]), current[2] + int(row.iloc[1]), current[3] + int(row.iloc[2])]
-                out.append(record(key, UPDATE, slot, current[1:]))
-            state.update(tuple(current))
-            # Fires once the slot clock reaches the eviction slot.
-            state.setTimeoutTimestamp((current[0] + idle_slots + 1) * slot_ms - 1)
-        columns = ["product", "timestamp_hour", "kind", "slot", *COUNTS]
-        yield pd.DataFrame(out, columns=columns)
-
-    return update
-
-
-def expiring_counts(activity: DataFrame, timeout_seconds: int, interval_seconds: int = 10) -> DataFrame:
-    """Updates and evictions of per-key totals under idle expiry on the slot clock."""
-    indicators = activity.select(
-        *KEY,
-        "slot",
-        slot_start(F.col("slot"), interval_seconds).alias("slot_time"),
-        *[(F.col("action") == F.lit(a)).cast("bigint").alias(n) for a, n in M.ACTION_COUNTS],
-    ).withWatermark("slot_time", "0 seconds")
-    return indicators.groupBy(*KEY).applyInPandasWithState(
-        expiring_counts_function(timeout_seconds, interval_seconds),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+LOG_SCHEMA = "product string, timestamp_hour bigint, slot bigint, " + ", ".join(f"{c} bigint" for c in COUNTS)
 
 
 def start_expiring_totals(
@@ -104,17 +42,17 @@ def start_expiring_totals(
     available_now: bool = False,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run the expiring totals, logging updates and tombstones per batch and republishing live keys."""
-    changes = expiring_counts(L.parse_lines(lines, keep=("slot",)), timeout_seconds, interval_seconds)
+    """Log the counts of every batch, and publish the live keys as ``view``."""
     defined = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        CL.write_batch(batch, log_dir, batch_id)
+        CL.write_batch(B.batch_counts(batch).select(*KEY, "slot", *COUNTS), log_dir, batch_id)
         if view and not defined:
             define_live_view(spark, view, log_dir, timeout_seconds, interval_seconds)
             defined.append(view)
 
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+    activity = L.parse_lines(lines, keep=("slot",))
+    writer = activity.writeStream.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
@@ -123,67 +61,83 @@ def start_expiring_totals(
         return writer.foreachBatch(handle).start()
 
 
-def define_live_view(spark: SparkSession, view: str, log_dir: str, timeout_seconds: int, interval_seconds: int = 10) -> None:
-    """Define ``view`` as the live keys of a change log, resolved afresh by every query.
+def slot_counts(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The logged counts, one row for each key and slot."""
+    log = CL.read_log(spark, log_dir, LOG_SCHEMA)
+    return log.groupBy(*KEY, "slot").agg(*(F.sum(c).alias(c) for c in COUNTS))
 
-    A key is live when its newest entry is an update no more than the
-    timeout older than the newest slot logged (expiry applied on read).
-    """
+
+def _last_slot(spark: SparkSession, log_dir: str, as_of_slot: int | None) -> int:
+    if as_of_slot is not None:
+        return as_of_slot
+    newest = CL.read_log(spark, log_dir, LOG_SCHEMA).agg(F.max("slot")).first()[0]
+    return -1 if newest is None else int(newest)
+
+
+def _with_ratio(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("under_exposed", M.under_exposed(F.col("page_view_count"), F.col("purchase_count")))
+
+
+def define_live_view(spark: SparkSession, view: str, log_dir: str, timeout_seconds: int, interval_seconds: int = 10) -> None:
+    """Define ``view`` as what ``live_keys`` returns, resolved afresh by every query."""
     location = log_dir.replace("`", "``")
-    counts = ", ".join(COUNTS)
+    sums = ", ".join(f"sum({c}) AS {c}" for c in COUNTS)
+    idle = f"(slot - 1 - lag(slot) OVER (PARTITION BY product, timestamp_hour ORDER BY slot)) * {int(interval_seconds)}"
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW `{view}` AS
-        SELECT product, timestamp_hour, latest.purchase_count, latest.add_to_cart_count, latest.page_view_count,
-               CASE WHEN latest.purchase_count = 0 THEN 0
-                    ELSE latest.page_view_count div latest.purchase_count END AS under_exposed
-        FROM (
-            SELECT product, timestamp_hour,
-                   max_by(struct(kind, slot, {counts}), slot * 2 + CASE WHEN kind = '{UPDATE}' THEN 1 ELSE 0 END)
-                       AS latest
-            FROM parquet.`{location}` GROUP BY product, timestamp_hour
+        WITH slots AS (
+            SELECT product, timestamp_hour, slot, {sums} FROM parquet.`{location}` GROUP BY product, timestamp_hour, slot
+        ), starts AS (
+            SELECT *, CASE WHEN coalesce({idle} > {int(timeout_seconds)}, true) THEN slot END AS start FROM slots
+        ), lives AS (
+            SELECT *, max(start) OVER (PARTITION BY product, timestamp_hour) AS last_start FROM starts
+        ), totals AS (
+            SELECT product, timestamp_hour, {sums}, max(slot) AS slot
+            FROM lives WHERE slot >= last_start GROUP BY product, timestamp_hour
         )
-        WHERE latest.kind = '{UPDATE}'
-          AND ((SELECT max(slot) FROM parquet.`{location}`) - latest.slot) * {int(interval_seconds)}
-              <= {int(timeout_seconds)}"""
+        SELECT product, timestamp_hour, {", ".join(COUNTS)},
+               CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count div purchase_count END AS under_exposed
+        FROM totals
+        WHERE ((SELECT max(slot) FROM parquet.`{location}`) - slot) * {int(interval_seconds)} <= {int(timeout_seconds)}"""
     )
 
 
 def live_keys(
-    spark: SparkSession, log_dir: str, timeout_seconds: int, interval_seconds: int = 10, as_of_slot: int | None = None
+    spark: SparkSession, log_dir: str, timeout_seconds: int | None, interval_seconds: int = 10, as_of_slot: int | None = None
 ) -> DataFrame:
-    """Keys live after slot ``as_of_slot`` (default: the newest slot logged), with views per purchase.
+    """Totals of the keys live after slot ``as_of_slot`` (default: the newest logged), with views per purchase.
 
-    Expiry is applied on read as well, since an idle stream runs no batch
-    that could log the tombstone.
+    Without a timeout every key is live.
     """
-    log = CL.read_log(spark, log_dir)
-    last = log.agg(F.max("slot")).first()[0] if as_of_slot is None else as_of_slot
-    if last is None:
-        return log.select(*KEY, *COUNTS).limit(0)
-    latest = CL.latest_per_key(log.withColumn("_order", F.col("slot") * 2 + (F.col("kind") == UPDATE).cast("int")), KEY, "_order")
-    live = latest.where(
-        (F.col("kind") == UPDATE) & ((F.lit(int(last)) - F.col("slot")) * interval_seconds <= F.lit(timeout_seconds))
-    )
-    return live.select(*KEY, *COUNTS).withColumn(
-        "under_exposed", M.under_exposed(F.col("page_view_count"), F.col("purchase_count"))
-    )
+    last = _last_slot(spark, log_dir, as_of_slot)
+    counts = slot_counts(spark, log_dir).where(F.col("slot") <= last)
+    totals = B.final_counts(B.segment(counts, timeout_seconds, interval_seconds))
+    return _with_ratio(B.live_after(totals, last, timeout_seconds, interval_seconds).select(*KEY, *COUNTS))
+
+
+def _states(spark: SparkSession, log_dir: str, timeout_seconds: int | None, interval_seconds: int) -> DataFrame:
+    return B.running_counts(B.segment(slot_counts(spark, log_dir), timeout_seconds, interval_seconds))
 
 
-def evictions(spark: SparkSession, log_dir: str, interval_seconds: int = 10) -> DataFrame:
-    """Every logged tombstone with the slot start that evicted it."""
-    log = CL.read_log(spark, log_dir).where(F.col("kind") == EVICT)
-    return log.select(*KEY, slot_start(F.col("slot"), interval_seconds).alias("evicted_at"), *COUNTS)
+def evictions(
+    spark: SparkSession, log_dir: str, timeout_seconds: int, interval_seconds: int = 10, as_of_slot: int | None = None
+) -> DataFrame:
+    """Every key dropped so far, with the slot that dropped it and the totals it held."""
+    dropped = B.evictions(_states(spark, log_dir, timeout_seconds, interval_seconds), _last_slot(spark, log_dir, as_of_slot))
+    return dropped.select(*KEY, slot_start(F.col("evict_slot"), interval_seconds).alias("evicted_at"), *COUNTS)
 
 
-def updates(spark: SparkSession, log_dir: str, interval_seconds: int = 10) -> DataFrame:
-    """The key's counts since its last restart after each arrival slot with its rows,
-    with page views per purchase beside the key.
+def updates(spark: SparkSession, log_dir: str, timeout_seconds: int | None, interval_seconds: int = 10) -> DataFrame:
+    """Each key's totals after every slot that has rows of it, with views per purchase."""
+    states = _states(spark, log_dir, timeout_seconds, interval_seconds)
+    return _with_ratio(B.with_batch_time(states, interval_seconds).select("batch_time", *KEY, *COUNTS))
 
-    When one slot's files are split over two triggers, the key is logged
-    twice for that slot; the later batch holds the slot's final state.
-    """
-    log = CL.read_log(spark, log_dir).where(F.col("kind") == UPDATE)
-    log = CL.latest_per_key(log.drop("kind"), (*KEY, "slot"))
-    return log.select(slot_start(F.col("slot"), interval_seconds).alias("batch_time"), *KEY, *COUNTS).withColumn(
-        "under_exposed", M.under_exposed(F.col("page_view_count"), F.col("purchase_count"))
+
+def sliding_latest(
+    spark: SparkSession, log_dir: str, window_batches: int = 5, timeout_seconds: int | None = None, interval_seconds: int = 10
+) -> DataFrame:
+    """Each key's latest totals in every window of ``window_batches`` slots, moving one slot at a time."""
+    fanned = B.sliding_latest(
+        _states(spark, log_dir, timeout_seconds, interval_seconds), _last_slot(spark, log_dir, None), window_batches
     )
+    return fanned.select(slot_start(F.col("window_slot") + 1, interval_seconds).alias("window_end"), *KEY, *COUNTS)

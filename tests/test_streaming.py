@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from clickpulse.plans import replay, weblog_reports
+from clickpulse.sources.landing import read_landing_numbered
 from clickpulse.streaming import expiry, sketch_state, totals, watermark, words
 from clickpulse.streaming.sources import landing_stream, record_stream
 from tests.builders import arrival, landing_folder, line, lines_table, records_table
@@ -36,7 +37,7 @@ def test_landing_stream_numbers_lines(spark, scratch_dir):
     files = _files()
     folder = landing_folder(files)
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    _run(totals.start_ingest(landing_stream(spark, folder, max_files_per_trigger=2).drop("slot"), ck, out, available_now=True))
+    _run(totals.start_ingest(landing_stream(spark, folder, max_files_per_trigger=2, numbered=True).drop("slot"), ck, out, available_now=True))
     got = spark.read.parquet(out).select("file_name", "line_no", "timestamp_hour", "product")
     want = weblog_reports.parse_activity(spark, lines_table(spark, files)).select("file_name", "line_no", "timestamp_hour", "product")
     _same(got, want)
@@ -76,7 +77,7 @@ def test_idle_expiry_stream_equals_replay(spark, scratch_dir):
     _run(expiry.start_expiring_totals(spark, landing_stream(spark, folder, 1), ck, log, timeout_seconds=34, available_now=True))
     live = expiry.live_keys(spark, log, 34).drop("under_exposed")
     _same(live, replay.stream_idle_expiry_activity(spark, tables))
-    _same(expiry.evictions(spark, log), replay.idle_expiry_evictions(spark, tables))
+    _same(expiry.evictions(spark, log, 34), replay.idle_expiry_evictions(spark, tables))
     assert spark.table("statefulActivityByProduct").count() == live.count()
 
 
@@ -109,8 +110,7 @@ def test_word_count_per_batch(spark, scratch_dir):
 
 def test_watermark_drops_late_rows(spark, scratch_dir):
     hour = 3_600_000
-    # The watermark reaches 18:00 after the second file; the 10:00 window is
-    # finalised at the end of the third batch, so the fourth file's 10:00 row is dropped.
+    # After the second file the watermark is 18:00, so the fourth file's row for 10:00 is late.
     files = {
         "p/0": (arrival(0), [line(10 * hour)]),
         "p/1": (arrival(1), [line(20 * hour)]),
@@ -120,7 +120,7 @@ def test_watermark_drops_late_rows(spark, scratch_dir):
     folder = landing_folder(files)
     ck, log = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "log")
     _run(watermark.start_watermarked_hourly(spark, landing_stream(spark, folder, 1), ck, log, available_now=True))
-    got = {(r.timestamp_hour, r.page_view_count) for r in totals.current_table(spark, log).collect()}
+    got = {(r.timestamp_hour, r.page_view_count) for r in watermark.hourly_totals(spark, log).collect()}
     assert got == {(10 * hour, 1), (20 * hour, 1), (19 * hour, 1)}
 
 
@@ -130,13 +130,11 @@ def test_live_updates_batch_counts_and_sliding(spark, scratch_dir):
     tables = lines_table(spark, files)
     ck, log = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "log")
     _run(expiry.start_expiring_totals(spark, landing_stream(spark, folder, 1), ck, log, timeout_seconds=7200, available_now=True))
-    _same(expiry.updates(spark, log), replay.stream_under_exposed_updates(spark, tables))
+    _same(expiry.updates(spark, log, 7200), replay.stream_under_exposed_updates(spark, tables))
     ck2, log2 = os.path.join(scratch_dir, "ck2"), os.path.join(scratch_dir, "log2")
     _run(totals.start_batch_counts(spark, landing_stream(spark, folder, 1), ck2, log2, available_now=True, preview_rows=0))
     _same(spark.read.parquet(log2).drop("batch_id"), replay.stream_batch_activity(spark, tables))
-    ck3, log3 = os.path.join(scratch_dir, "ck3"), os.path.join(scratch_dir, "log3")
-    _run(totals.start_running_totals(spark, landing_stream(spark, folder, 1), ck3, log3, available_now=True, preview_rows=0))
-    _same(totals.sliding_latest_from_log(spark, log3), replay.sliding_latest_changes(spark, tables))
+    _same(expiry.sliding_latest(spark, log), replay.sliding_latest_changes(spark, tables))
 
 
 def test_exact_visitors_with_hour_watermark(spark, scratch_dir):
@@ -171,3 +169,56 @@ def test_published_views_follow_the_logs(spark, scratch_dir):
     _run(sketch_state.start_expiring_sketches(spark, landing_stream(spark, folder, 2), ck2, state, timeout_seconds=34,
                                               view="liveVisitors", available_now=True))
     _same(spark.table("liveVisitors"), replay.stream_approx_visitors(spark, tables, timeout_seconds=34))
+
+
+def _crowded_files():
+    # Made-up activity: several files in a slot, and files that are older than what came before them.
+    return {
+        "p 0/a+b 1%": (arrival(3), [line(1000, "page_view", "V1"), line(1000, "purchase", "V2")]),
+        "p0/b": (arrival(3), [line(1000, "page_view", "V3")]),
+        "p1/c": (arrival(3), [line(1000, "page_view", "V1"), line(1000, "page_view", "V4", product="B")]),
+        "p1/d": (arrival(12), [line(1000, "page_view", "V5")]),
+        "p2/e": (arrival(20), [line(1000, "purchase", "V5", product="B")]),
+    }
+
+
+def test_idle_expiry_does_not_depend_on_triggers(spark, scratch_dir):
+    files = _crowded_files()
+    tables = lines_table(spark, files)
+    for per_trigger in (1, 2, 10):
+        ck, log = os.path.join(scratch_dir, f"ck{per_trigger}"), os.path.join(scratch_dir, f"log{per_trigger}")
+        # The newest file comes first, and the others arrive after a restart.
+        folder = landing_folder({"p2/e": files["p2/e"]})
+        for more in ({}, {name: files[name] for name in files if name != "p2/e"}):
+            landing_folder(more, folder)
+            _run(expiry.start_expiring_totals(
+                spark, landing_stream(spark, folder, per_trigger), ck, log, timeout_seconds=34, view="crowded", available_now=True
+            ))
+        _same(expiry.live_keys(spark, log, 34).drop("under_exposed"), replay.stream_idle_expiry_activity(spark, tables))
+        _same(spark.table("crowded").drop("under_exposed"), replay.stream_idle_expiry_activity(spark, tables))
+        _same(expiry.evictions(spark, log, 34), replay.idle_expiry_evictions(spark, tables))
+        _same(expiry.updates(spark, log, 7200), replay.stream_under_exposed_updates(spark, tables))
+        _same(expiry.sliding_latest(spark, log), replay.sliding_latest_changes(spark, tables))
+
+
+def test_file_names_come_back_as_they_are(spark):
+    files = _crowded_files()
+    folder = landing_folder(files)
+    lines = read_landing_numbered(spark, folder)
+    assert {r.file_name for r in lines.select("file_name").collect()} == set(files)
+
+
+def test_watermark_ignores_wrong_clocks_and_triggers(spark, scratch_dir):
+    hour = 3_600_000
+    start = int(arrival(0).timestamp() * 1000) // hour * hour
+    files = {
+        "p/0": (arrival(0), [line(start), line(253_370_764_800_000, product="year 9999")]),
+        "p/1": (arrival(1), [line(start - hour), line(start + 4 * hour)]),
+        "p/2": (arrival(2), [line(start - hour), line(start + 3 * hour)]),
+    }
+    folder = landing_folder(files)
+    want = {(start, 1), (253_370_764_800_000, 1), (start - hour, 1), (start + 4 * hour, 1), (start + 3 * hour, 1)}
+    for per_trigger in (1, 3):
+        ck, log = os.path.join(scratch_dir, f"ck{per_trigger}"), os.path.join(scratch_dir, f"log{per_trigger}")
+        _run(watermark.start_watermarked_hourly(spark, landing_stream(spark, folder, per_trigger), ck, log, available_now=True))
+        assert {(r.timestamp_hour, r.page_view_count) for r in watermark.hourly_totals(spark, log).collect()} == want
