@@ -145,7 +145,16 @@ class TextEncoder:
 
     def decode(self, ids: list[bytes]) -> list[str]:
         """Texts of the ids, special tokens included."""
-        return self.tokenizer.decode_batch([np.frombuffer(x, ID_TYPE).tolist() for x in ids], skip_special_tokens=False)
+        out: list[str] = []
+        group: list[list[int]] = []
+        size = 0
+        for packed in ids:
+            group.append(np.frombuffer(packed, ID_TYPE).tolist())
+            size += len(group[-1])
+            if size >= _GROUP_CHARS:
+                out += self.tokenizer.decode_batch(group, skip_special_tokens=False)
+                group, size = [], 0
+        return out + self.tokenizer.decode_batch(group, skip_special_tokens=False)
 
 
 @functools.lru_cache(maxsize=2)
