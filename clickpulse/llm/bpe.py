@@ -16,12 +16,13 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
@@ -34,7 +35,9 @@ _WORD_STOP = re.compile("(?<=[a-zß-öø-ÿ])[.,](?= )")
 # Texts and new words are encoded in groups, which bounds the memory that a batch needs.
 _GROUP_CHARS = 500_000
 _GROUP_WORDS = 1_000
+_GROUP_ROWS = 256
 _BREAK = "\0"
+_ARROW = {BinaryType: pa.binary(), LongType: pa.int64(), StringType: pa.string()}
 
 
 def vocabulary_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -163,33 +166,43 @@ def text_encoder(path: str, leaf_chars: int = LEAF_CHARS) -> TextEncoder:
     return TextEncoder(path, leaf_chars)
 
 
-def encoded(text: Column, vocabulary: str, leaf_chars: int = LEAF_CHARS) -> Column:
-    """Binary column of the text's ids, four little-endian bytes each.  Null counts as empty."""
+def _with_columns(docs: DataFrame, added: dict[str, DataType], work: Callable[[list], list[list]], source: str) -> DataFrame:
+    """``docs`` with the columns ``added`` (names and types), which ``work`` makes of the column ``source``.
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(text_encoder(vocabulary, leaf_chars).encode(texts.tolist()), dtype=object)
+    A few hundred rows at a time go through ``work``, which bounds what a task holds besides its batch.
+    """
+    kept = docs.select(F.struct(*(c for c in docs.columns if c.lower() not in added)).alias("row"), F.col(source).alias("from"))
+    schema = StructType([kept.schema["row"], *(StructField(name, kind) for name, kind in added.items())])
 
-    return encode.asNondeterministic()(F.coalesce(text, F.lit("")))
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for at in range(0, batch.num_rows, _GROUP_ROWS):
+                part = batch.slice(at, _GROUP_ROWS)
+                made = work(part.column("from").to_pylist())
+                arrays = [pa.array(x, _ARROW[type(kind)]) for x, kind in zip(made, added.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("row"), *arrays], schema.names)
 
+    return kept.mapInArrow(batches, schema).select("row.*", *added)
 
-def decoded(ids: Column, vocabulary: str) -> Column:
-    """Text column that the ids stand for."""
 
-    @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
-        return pd.Series(text_encoder(vocabulary).decode(packed.tolist()), dtype=object)
+def encode_documents(docs: DataFrame, vocabulary: str, decode: bool = False, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+    """``docs`` with ``ids`` (binary, four little-endian bytes each) and ``n_tokens``.
 
-    return decode(F.coalesce(ids, F.lit(b"")))
+    With ``decode`` there is also ``decoded``, the text that the ids stand for.
+    A null text counts as empty.  Input columns of the added names are replaced.
+    """
 
+    def work(texts: list[str | None]) -> list[list]:
+        encoder = text_encoder(vocabulary, leaf_chars)
+        ids = encoder.encode([x or "" for x in texts])
+        return [ids, [len(x) // ID_TYPE.itemsize for x in ids], *([encoder.decode(ids)] if decode else [])]
 
-def encode_documents(docs: DataFrame, vocabulary: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
-    """``docs`` with ``ids`` (binary) and ``n_tokens``; columns of those names are replaced."""
-    return docs.withColumn("ids", encoded(docs["text"], vocabulary, leaf_chars)).withColumn(
-        "n_tokens", (F.length("ids") / 4).cast("long")
-    )
+    added = {"ids": BinaryType(), "n_tokens": LongType()} | ({"decoded": StringType()} if decode else {})
+    return _with_columns(docs, added, work, "text")
 
 
 def decode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` with ``decoded``, the text that its ``ids`` stand for."""
-    return docs.withColumn("decoded", decoded(docs["ids"], vocabulary))
+    """``docs`` with ``decoded``, the text that its ``ids`` stand for; null ids give an empty text."""
+    return _with_columns(
+        docs, {"decoded": StringType()}, lambda ids: [text_encoder(vocabulary).decode([x or b"" for x in ids])], "ids"
+    )

@@ -29,9 +29,8 @@ def _documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text they decode to."""
-    vocabulary = bpe.vocabulary_file()
-    encoded = bpe.encode_documents(_documents(spark, tables_dir, "doc_id", "text"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    docs = _documents(spark, tables_dir, "doc_id", "text")
+    return bpe.encode_documents(docs, bpe.vocabulary_file(), decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -44,8 +44,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with their token ids and the text that these decode to."""
-    vocabulary = bpe.vocabulary_file()
-    return bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
+    return bpe.encode_documents(docs, bpe.vocabulary_file(), decode=True)
 
 
 STAGES: list[tuple[str, Stage]] = [
