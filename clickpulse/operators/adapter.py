@@ -34,6 +34,8 @@ def events_as_activity(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
             *[F.col(c) for c in keep],
             P.hour_bucket(F.col("ms")).alias("timestamp_hour"),
             action.alias("action"),
+            # The feed doesn't say where a visitor came from or which page it was.
+            *(F.lit("").alias(name) for name in ("referrer", "prevPage", "page")),
             F.coalesce(F.concat(F.lit("Visitor-"), F.col("user_id").cast("string")), F.lit("")).alias("visitor"),
             F.concat(F.lit("Product-"), (F.col("_k") % PRODUCTS).cast("string")).alias("product"),
         )
