@@ -4,6 +4,7 @@
     python -m clickpulse report hourly_activity_by_product --tables /data/tables --output /out/hourly
     python -m clickpulse batch-job --landing /data/landing --output /out/reports
     python -m clickpulse stream totals --landing /data/landing --checkpoint /chk/totals --output /out/totals
+    python -m clickpulse word-count host1:9092,host2:9092 chat-messages --checkpoint /chk/words --output /out/words
 
 Run it with ``spark-submit`` (or a plain ``python`` for local mode); the
 session comes from the launcher's configuration.
@@ -19,7 +20,7 @@ from pyspark.sql import SparkSession
 from clickpulse.plans import events_reports, kafka_jobs, publish, replay, sketch_reports, weblog_reports
 
 REPORT_MODULES = (weblog_reports, events_reports, kafka_jobs, publish, replay, sketch_reports)
-STREAM_JOBS = ("ingest", "totals", "batch-counts", "visitors", "exact-visitors", "expiry", "sketches", "watermark")
+STREAM_JOBS = ("ingest", "totals", "batch-counts", "visitors", "exact-visitors", "expiry", "main", "watermark")
 
 
 def _reports() -> dict:
@@ -51,17 +52,33 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--landing", required=True)
     stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--output", required=True, help="change log, state table or activity folder")
+    stream.add_argument("--output", required=True, help="log or activity folder")
     stream.add_argument("--trigger-seconds", type=int, default=10)
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
-    stream.add_argument("--timeout-seconds", type=int, default=7200, help="idle timeout of expiry and sketches")
+    stream.add_argument("--timeout-seconds", type=int, default=7200, help="idle timeout of the expiry and main jobs")
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     stream.add_argument("--partitions", type=int, default=None, help="state partitions, fixed on the first start")
+    words = sub.add_parser("word-count", help="count the words of broker messages per micro-batch")
+    words.add_argument("brokers", help="comma-separated host:port list")
+    words.add_argument("topics", help="comma-separated topic names")
+    words.add_argument("--checkpoint", required=True)
+    words.add_argument("--output", required=True, help="log folder of the counts")
+    words.add_argument("--trigger-seconds", type=int, default=2)
     return parser
 
 
+def _start_word_count(spark: SparkSession, args):
+    from clickpulse.sources.kafka import read_kafka
+    from clickpulse.streaming.words import start_word_count
+
+    records = read_kafka(spark, args.brokers, args.topics)
+    return start_word_count(
+        spark, records, args.checkpoint, args.output, args.topics, args.trigger_seconds, trigger_seconds=args.trigger_seconds
+    )
+
+
 def _start_stream(spark: SparkSession, args):
-    from clickpulse.streaming import expiry, sketch_state, totals, watermark
+    from clickpulse.streaming import expiry, main_job, totals, watermark
     from clickpulse.streaming.sources import landing_stream
 
     lines = landing_stream(spark, args.landing, args.max_files, numbered=args.job == "ingest")
@@ -78,10 +95,8 @@ def _start_stream(spark: SparkSession, args):
         return totals.start_running_visitors(spark, lines, args.checkpoint, args.output, exact=exact, **common)
     if args.job == "expiry":
         return expiry.start_expiring_totals(spark, lines, args.checkpoint, args.output, args.timeout_seconds, **common)
-    if args.job == "sketches":
-        return sketch_state.start_expiring_sketches(
-            spark, lines, args.checkpoint, args.output, args.timeout_seconds, **common
-        )
+    if args.job == "main":
+        return main_job.start_main_job(spark, lines, args.checkpoint, args.output, args.timeout_seconds, **common)
     return watermark.start_watermarked_hourly(spark, lines, args.checkpoint, args.output, **common)
 
 
@@ -107,7 +122,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "batch-job":
         weblog_reports.batch_report_job(spark, args.landing, output_dir=args.output, preview_rows=args.preview)
         return 0
-    query = _start_stream(spark, args)
+    query = _start_word_count(spark, args) if args.command == "word-count" else _start_stream(spark, args)
     query.awaitTermination()
     return 0
 

@@ -34,20 +34,21 @@ def late_lines(lines: DataFrame, lateness_ms: int = 7_200_000, block_seconds: in
     arrive at the same instant do not see each other, so maxima are taken per
     arrival instant and scanned in arrival order (a blocked prefix maximum
     over instants, one row per file at most).  The lines are read twice:
-    once for the per-file summary and once to count late lines against it.
+    once for the per-file summary, which is checkpointed, and once to count
+    late lines against it.
     """
     c = classify_lines(lines).select("file_name", "arrived_at", "ms", "reason")
     files = c.groupBy("file_name").agg(
         F.max("arrived_at").alias("arrived_at"),
         F.max(F.when(F.col("reason").isNull(), F.col("ms"))).alias("file_max"),
-    )
+    ).checkpoint()
     instants = files.groupBy("arrived_at").agg(F.max("file_max").alias("inst_max"))
     instants = instants.withColumn("_block", F.floor(F.unix_seconds("arrived_at") / block_seconds))
     marks = prefix_aggregate(instants, "arrived_at", "_block", {"inst_max": "prior_max"}, kind="max", inclusive=False)
     thresholds = files.join(marks.select("arrived_at", "prior_max"), on="arrived_at", how="left").select(
         "file_name", "arrived_at", (F.col("prior_max") - F.lit(lateness_ms)).alias("watermark")
     )
-    valid = parse_lines(lines, keep=("file_name",), with_ms=True).select("file_name", "ms")
+    valid = parse_lines(lines, keep=("file_name",), with_ms=True, fields=()).select("file_name", "ms")
     counts = (
         valid.join(thresholds.select("file_name", "watermark"), on="file_name", how="inner")
         .groupBy("file_name")

@@ -34,9 +34,9 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return split.withColumn("ms", ms).withColumn("reason", P.rejection_reason(n_fields, F.col("ms")))
 
 
-def _activity_columns(keep: Sequence[str], with_ms: bool) -> list[Column]:
-    fields = F.col("_fields")
-    named = [F.get(fields, i).alias(name) for i, name in enumerate(P.LOG_FIELDS) if i > 0]
+def _activity_columns(keep: Sequence[str], with_ms: bool, fields: Sequence[str] | None) -> list[Column]:
+    wanted = P.LOG_FIELDS[1:] if fields is None else fields
+    named = [F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(P.LOG_FIELDS) if name in wanted]
     return (
         [F.col(c).alias(c) for c in keep]
         + [P.hour_bucket(F.col("ms")).alias("timestamp_hour")]
@@ -51,11 +51,13 @@ def parse_lines(
     value: str = "value",
     strict: bool = False,
     with_ms: bool = False,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Typed activity rows for the valid lines; other lines are dropped.
 
     ``keep`` names input columns carried through (such as ``file_name`` and
-    ``line_no``).  With ``strict=True`` a seven-field line whose time is not a
+    ``line_no``).  ``fields`` names the text fields to build besides the hour;
+    without it all are built, and an empty ``inputProps`` map is added.  With ``strict=True`` a seven-field line whose time is not a
     signed BIGINT fails the job instead of being dropped.
     """
     classified = classify_lines(lines, value)
@@ -65,7 +67,9 @@ def parse_lines(
             reason == F.lit(P.REASON_BAD_TIME),
             F.raise_error(F.concat(F.lit("bad event time in log line: "), F.col(value))),
         ).otherwise(reason)
-    rows = classified.select(emit_if(reason.isNull(), _activity_columns(keep, with_ms)))
+    rows = classified.select(emit_if(reason.isNull(), _activity_columns(keep, with_ms, fields)))
+    if fields is not None:
+        return rows
     return rows.withColumn("inputProps", F.create_map().cast("map<string,string>"))
 
 

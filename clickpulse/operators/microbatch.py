@@ -103,46 +103,36 @@ def running_sketches(segmented: DataFrame) -> DataFrame:
     return segmented.withColumn("sketch", union).withColumn("unique_visitors", H.estimate(F.col("sketch")))
 
 
-def final_counts(segmented: DataFrame, upto_slot: int | None = None) -> DataFrame:
-    """Each key's counts since its last restart, as of batch ``upto_slot`` (default: the end).
+def _final(segmented: DataFrame, values: list[Column], upto_slot: int | None) -> DataFrame:
+    """Each key's ``values`` over its newest life segment, as of batch ``upto_slot`` (default: the end).
 
-    Sums per life segment (combined map-side) and keeps the newest segment,
-    in the shape of a key's latest state (``slot`` of its last batch with
-    rows, no ``next_slot``).
+    Only the final state is wanted here, so rows are aggregated per life
+    segment (combined map-side) rather than after every batch.  The result has
+    the shape of a key's latest state: ``slot`` of its last batch with rows,
+    and no ``next_slot``.
     """
     rows = segmented if upto_slot is None else segmented.where(F.col("slot") <= F.lit(upto_slot))
-    per_segment = rows.groupBy(*KEY, "seg").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in M.COUNT_COLUMNS], F.max("slot").alias("slot")
-    )
-    latest = per_segment.groupBy(*KEY).agg(F.max_by(F.struct(*M.COUNT_COLUMNS, "slot"), F.col("seg")).alias("_s"))
-    return latest.select(
-        *KEY,
-        *[F.col(f"_s.{c}").alias(c) for c in M.COUNT_COLUMNS],
-        F.col("_s.slot").alias("slot"),
-        F.lit(None).cast("bigint").alias("next_slot"),
-    )
+    per_segment = rows.groupBy(*KEY, "seg").agg(*values, F.max("slot").alias("slot"))
+    held = [c for c in per_segment.columns if c not in (*KEY, "seg")]
+    latest = per_segment.groupBy(*KEY).agg(F.max_by(F.struct(*held), F.col("seg")).alias("_s"))
+    return latest.select(*KEY, "_s.*", F.lit(None).cast("bigint").alias("next_slot"))
+
+
+def final_counts(segmented: DataFrame, upto_slot: int | None = None) -> DataFrame:
+    """Each key's counts since its last restart."""
+    return _final(segmented, M.sum_count_aggs(), upto_slot)
 
 
 def final_sketches(segmented: DataFrame, upto_slot: int | None = None) -> DataFrame:
-    """Each key's sketch since its last restart, as of batch ``upto_slot`` (default: the end).
+    """Each key's visitor sketch since its last restart, and its estimate."""
+    final = _final(segmented, [H.merge_sketches(F.col("sketch")).alias("sketch")], upto_slot)
+    return final.withColumn("unique_visitors", H.estimate(F.col("sketch")))
 
-    Only the final state is wanted here, so sketches are unioned per life
-    segment (combined map-side) rather than after every batch; the rows
-    have the shape of a key's latest state (``slot`` of its last batch with
-    rows, no ``next_slot``).
-    """
-    rows = segmented if upto_slot is None else segmented.where(F.col("slot") <= F.lit(upto_slot))
-    per_segment = rows.groupBy(*KEY, "seg").agg(
-        H.merge_sketches(F.col("sketch")).alias("sketch"), F.max("slot").alias("slot")
-    )
-    latest = per_segment.groupBy(*KEY).agg(F.max_by(F.struct("sketch", "slot"), F.col("seg")).alias("_s"))
-    return latest.select(
-        *KEY,
-        F.col("_s.slot").alias("slot"),
-        F.col("_s.sketch").alias("sketch"),
-        H.estimate(F.col("_s.sketch")).alias("unique_visitors"),
-        F.lit(None).cast("bigint").alias("next_slot"),
-    )
+
+def final_states(segmented: DataFrame, upto_slot: int | None = None) -> DataFrame:
+    """Each key's counts and visitors since its last restart."""
+    final = _final(segmented, [*M.sum_count_aggs(), H.merge_sketches(F.col("sketch")).alias("sketch")], upto_slot)
+    return final.withColumn("unique_visitors", H.estimate(F.col("sketch")))
 
 
 def window_end(first_slot: int, last_slot: int, slide_batches: int = 1) -> int:
@@ -207,29 +197,41 @@ def sliding_latest(state: DataFrame, last_slot: int, window_batches: int) -> Dat
     return state.withColumn("window_slot", F.explode(F.sequence(F.col("slot"), upper)))
 
 
+def held_events(state: DataFrame) -> DataFrame:
+    """``state`` with the events each key holds after a batch (``held``) and got in it (``gained``)."""
+    gained = F.col("_batch_purchases") + F.col("_batch_cart_adds") + F.col("_batch_page_views")
+    return state.withColumns({"held": M.held_events(), "gained": gained})
+
+
+def held_sketch_bytes(state: DataFrame) -> DataFrame:
+    """``state`` with the size of each key's sketch after a batch (``held``) and its growth in it (``gained``)."""
+    sized = state.withColumn("held", F.octet_length("sketch").cast("bigint")).drop("sketch")
+    before = F.when(F.col("restart") == 0, F.lag("held").over(_key_window()))
+    return sized.withColumn("gained", F.col("held") - F.coalesce(before, F.lit(0)))
+
+
 def state_size(
-    spark: SparkSession, state: DataFrame, first_slot: int, last_slot: int, interval_seconds: int,
+    spark: SparkSession, state: DataFrame, first_slot: int, last_slot: int, interval_seconds: int, name: str,
     block_batches: int = 360,
 ) -> DataFrame:
-    """Per batch (empty ones included): live keys and the events they hold.
+    """Per batch (empty ones included): live keys, and as ``name`` the sum of what they hold.
 
-    Each state row adds its batch's events at its slot (and one live key if
+    Each state row adds what its key ``gained`` at its slot (and one live key if
     it starts a segment); a row that ends a segment evicted by ``last_slot``
-    also removes the key and the events it held at the eviction slot.  Both
+    also removes the key and what it ``held`` at the eviction slot.  Both
     changes come from one pass over the state, are summed per slot and
     accumulated with a blocked prefix sum.
     """
-    batch_events = F.col("_batch_purchases") + F.col("_batch_cart_adds") + F.col("_batch_page_views")
     add = F.struct(F.col("slot").alias("slot"), F.col("restart").cast("bigint").alias("d_keys"),
-                   batch_events.cast("bigint").alias("d_events"))
+                   F.col("gained").cast("bigint").alias("d_held"))
     drop = F.struct(F.col("evict_slot").alias("slot"), F.lit(-1).cast("bigint").alias("d_keys"),
-                    (-M.held_events()).cast("bigint").alias("d_events"))
+                    (-F.col("held")).cast("bigint").alias("d_held"))
     evicted = F.col("ends_segment") & (F.col("evict_slot") <= F.lit(last_slot))
     deltas = state.select(F.inline(F.when(evicted, F.array(add, drop)).otherwise(F.array(add))))
-    changes = deltas.groupBy("slot").agg(F.sum("d_keys").alias("d_keys"), F.sum("d_events").alias("d_events"))
+    changes = deltas.groupBy("slot").agg(F.sum("d_keys").alias("d_keys"), F.sum("d_held").alias("d_held"))
     slots = spark.range(first_slot, last_slot + 1).withColumnRenamed("id", "slot")
     filled = slots.join(changes, on="slot", how="left").withColumn(
         "_block", F.call_function("div", F.col("slot") - F.lit(first_slot), F.lit(block_batches))
     )
-    totals = prefix_aggregate(filled, "slot", "_block", {"d_keys": "live_keys", "d_events": "held_events"}, kind="sum")
-    return with_batch_time(totals, interval_seconds).select("batch_time", "live_keys", "held_events")
+    totals = prefix_aggregate(filled, "slot", "_block", {"d_keys": "live_keys", "d_held": name}, kind="sum")
+    return with_batch_time(totals, interval_seconds).select("batch_time", "live_keys", name)

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.calendar import batch_slot, slot_start
+from clickpulse.functions.numeric import floor_div
 from clickpulse.functions.words import decode_utf8
 from clickpulse.operators import activity as A
 from clickpulse.operators import logs as L
 from clickpulse.operators import words as W
+from clickpulse.operators.delays import delay_summary
 from clickpulse.sources import kafka as K
 from clickpulse.sources.tables import read_table
 from clickpulse.sources.workspace import fresh_dir
@@ -57,6 +59,19 @@ def kafka_hourly_visitors(spark: SparkSession, tables_dir: str, topic: str = K.C
     return A.distinct_visitors(L.parse_lines(K.click_lines(_records(spark, tables_dir), topic)))
 
 
+def kafka_event_delay(
+    spark: SparkSession, tables_dir: str, topic: str = K.CLICK_TOPIC, late_ms: int = 7_200_000
+) -> DataFrame:
+    """Per hour of sending, how long after their event click messages were sent."""
+    valid = L.parse_lines(K.click_lines(_records(spark, tables_dir), topic), keep=("timestamp",), with_ms=True, fields=())
+    sent = floor_div(F.unix_micros("timestamp"), 1000).cast("decimal(20,0)")
+    delays = valid.select(
+        slot_start(batch_slot(F.col("timestamp"), 3600), 3600).alias("send_hour"),
+        (sent - F.col("ms").cast("decimal(20,0)")).cast("decimal(20,0)").alias("delay"),
+    )
+    return delay_summary(delays, late_ms)
+
+
 def kafka_rejected_messages(
     spark: SparkSession, tables_dir: str, topic: str = K.CLICK_TOPIC, quarantine_dir: str | None = None
 ) -> DataFrame:

@@ -10,13 +10,13 @@ _TEXT = "coalesce(try(decode(value)), replace(decode(value, 'replace'), '?', chr
 
 _CLICK_CTE = rf"""
 WITH msgs AS (
-    SELECT topic, "partition", "offset",
+    SELECT topic, "partition", "offset", "timestamp",
            regexp_replace({_TEXT}, '\n$', '') AS line
     FROM kafka_records WHERE topic = 'weblog-lines' AND value IS NOT NULL
 ), split AS (
     SELECT *, string_split(rtrim(line, chr(9)), chr(9)) AS f FROM msgs
 ), activity AS (
-    SELECT topic, "partition", "offset", line,
+    SELECT topic, "partition", "offset", "timestamp", line, TRY_CAST(f[1] AS BIGINT) AS ms,
            TRY_CAST(f[1] AS BIGINT) - TRY_CAST(f[1] AS BIGINT) % 3600000 AS timestamp_hour,
            f[3] AS action, f[5] AS visitor, f[7] AS product
     FROM split
@@ -125,3 +125,17 @@ WITH counts AS ({KAFKA_HOURLY_ACTIVITY_SQL})
 SELECT *, CAST(CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END AS BIGINT) AS under_exposed
 FROM counts
 """
+
+KAFKA_EVENT_DELAY_SQL = _CLICK_CTE + """
+, delays AS (
+    SELECT date_trunc('hour', "timestamp") AS send_hour, CAST(epoch_us("timestamp") // 1000 AS HUGEINT) - ms AS delay
+    FROM activity
+), ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY send_hour ORDER BY delay) AS reached, count(*) OVER (PARTITION BY send_hour) AS total
+    FROM delays
+)
+SELECT send_hour, count(*) AS valid_messages, count(*) FILTER (WHERE delay > 7200000) AS late_messages,
+       CAST(min(delay) FILTER (WHERE 100 * reached >= 50 * total) AS DECIMAL(20, 0)) AS median_delay_ms,
+       CAST(min(delay) FILTER (WHERE 100 * reached >= 99 * total) AS DECIMAL(20, 0)) AS p99_delay_ms
+FROM ranked GROUP BY send_hour
+"""

@@ -34,17 +34,25 @@ def idle_expiry_final(rows: DataFrame, timeout_seconds: int, interval_seconds: i
     return B.live_after(state, last_slot, timeout_seconds, interval_seconds).select(*KEY, *COUNTS)
 
 
+def _slotted_lines(spark: SparkSession, tables_dir: str, interval_seconds: int) -> DataFrame:
+    return read_table(spark, tables_dir, "weblog_lines").withColumn("slot", batch_slot(F.col("arrived_at"), interval_seconds))
+
+
+def _activity(spark: SparkSession, tables_dir: str, field: str = "action", interval_seconds: int = INTERVAL) -> DataFrame:
+    """The key, batch slot and one more field of each valid line."""
+    return L.parse_lines(_slotted_lines(spark, tables_dir, interval_seconds), keep=("slot",), fields=("product", field))
+
+
 def _slotted_activity(
-    spark: SparkSession, tables_dir: str, interval_seconds: int = INTERVAL
+    spark: SparkSession, tables_dir: str, interval_seconds: int = INTERVAL, field: str = "action"
 ) -> tuple[DataFrame, int, int]:
     """Valid activity rows with their batch slot, and the first and last slot with files."""
-    lines = read_table(spark, tables_dir, "weblog_lines").withColumn(
-        "slot", batch_slot(F.col("arrived_at"), interval_seconds)
-    )
-    bounds = lines.agg(F.min("slot").alias("first"), F.max("slot").alias("last")).first()
+    slots = _slotted_lines(spark, tables_dir, interval_seconds)
+    bounds = slots.agg(F.min("slot").alias("first"), F.max("slot").alias("last")).first()
+    rows = _activity(spark, tables_dir, field, interval_seconds)
     if bounds["first"] is None:  # no files, so no batches
-        return L.parse_lines(lines, keep=("slot",)), 0, -1
-    return L.parse_lines(lines, keep=("slot",)), int(bounds["first"]), int(bounds["last"])
+        return rows, 0, -1
+    return rows, int(bounds["first"]), int(bounds["last"])
 
 
 def _count_state(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
@@ -61,21 +69,20 @@ def _count_segments(spark, tables_dir, timeout_seconds, interval_seconds=INTERVA
 
 def _sketch_state(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
     """Running visitor sketches after every batch of every key."""
-    rows, first, last = _slotted_activity(spark, tables_dir, interval_seconds)
+    rows, first, last = _slotted_activity(spark, tables_dir, interval_seconds, "visitor")
     state = B.running_sketches(B.segment(B.batch_sketches(rows), timeout_seconds, interval_seconds))
     return state, first, last
 
 
 def _sketch_segments(spark, tables_dir, timeout_seconds, interval_seconds=INTERVAL):
     """Per-batch visitor sketches with their key's life segment, for final-state reports."""
-    rows, first, last = _slotted_activity(spark, tables_dir, interval_seconds)
+    rows, first, last = _slotted_activity(spark, tables_dir, interval_seconds, "visitor")
     return B.segment(B.batch_sketches(rows), timeout_seconds, interval_seconds), first, last
 
 
 def stream_batch_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Action counts of each micro-batch alone, before any state."""
-    rows, _, _ = _slotted_activity(spark, tables_dir)
-    return B.with_batch_time(B.batch_counts(rows), INTERVAL).select("batch_time", *KEY, *COUNTS)
+    return B.with_batch_time(B.batch_counts(_activity(spark, tables_dir)), INTERVAL).select("batch_time", *KEY, *COUNTS)
 
 
 def running_activity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +121,13 @@ def idle_expiry_evictions(spark: SparkSession, tables_dir: str, timeout_seconds:
 def idle_expiry_state_size(spark: SparkSession, tables_dir: str, timeout_seconds: int = SHORT_TIMEOUT) -> DataFrame:
     """Per batch, live keys and the events they hold under the 34-second timeout."""
     state, first, last = _count_state(spark, tables_dir, timeout_seconds)
-    return B.state_size(spark, state, first, last, INTERVAL)
+    return B.state_size(spark, B.held_events(state), first, last, INTERVAL, "held_events")
+
+
+def landing_visitor_state_size(spark: SparkSession, tables_dir: str, timeout_seconds: int = MAIN_TIMEOUT) -> DataFrame:
+    """Per batch, live keys and the bytes of their visitor sketches under the 120-minute timeout."""
+    state, first, last = _sketch_state(spark, tables_dir, timeout_seconds)
+    return B.state_size(spark, B.held_sketch_bytes(state), first, last, INTERVAL, "sketch_bytes")
 
 
 def sliding_latest_changes(
@@ -132,26 +145,26 @@ def published_activity_snapshots(
     window_seconds: int = WINDOW_SECONDS,
     slide_seconds: int = SLIDE_SECONDS,
     timeout_seconds: int = MAIN_TIMEOUT,
+    view: str = "ActivityByProduct",
 ) -> DataFrame:
     """The published view after the last batch: latest state per key over the newest window."""
     segments, first, last = _count_segments(spark, tables_dir, timeout_seconds)
     slide = slide_seconds // INTERVAL
     final = B.final_counts(segments, B.window_end(first, last, slide))
     shown = B.latest_in_window(final, first, last, window_seconds // INTERVAL, timeout_seconds, INTERVAL, slide)
-    return shown.select(*KEY, *COUNTS)
+    shown.select(*KEY, *COUNTS).createOrReplaceTempView(view)
+    return spark.table(view)
 
 
 def stream_state_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed totals table after the last batch, with the last batch that changed each key."""
-    segments, _, _ = _count_segments(spark, tables_dir, B.NEVER)
-    latest = B.final_counts(segments)
-    return latest.select(*KEY, *COUNTS, slot_start(F.col("slot"), INTERVAL).alias("last_batch_time"))
+    totals = _activity(spark, tables_dir).groupBy(*KEY).agg(*M.action_count_aggs(), F.max("slot").alias("slot"))
+    return totals.select(*KEY, *COUNTS, slot_start(F.col("slot"), INTERVAL).alias("last_batch_time"))
 
 
 def stream_running_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Never-expiring totals after the last batch."""
-    segments, _, _ = _count_segments(spark, tables_dir, B.NEVER)
-    return B.final_counts(segments).select(*KEY, *COUNTS)
+    return _activity(spark, tables_dir).groupBy(*KEY).agg(*M.action_count_aggs())
 
 
 def stream_visitor_estimate_updates(
@@ -174,13 +187,15 @@ def published_visitor_snapshots(
     window_seconds: int = WINDOW_SECONDS,
     slide_seconds: int = SLIDE_SECONDS,
     timeout_seconds: int = MAIN_TIMEOUT,
+    view: str = "VisitorsByProduct",
 ) -> DataFrame:
     """The published visitor view after the last batch: latest estimate per key over the newest window."""
     segments, first, last = _sketch_segments(spark, tables_dir, timeout_seconds)
     slide = slide_seconds // INTERVAL
     final = B.final_sketches(segments, B.window_end(first, last, slide))
     shown = B.latest_in_window(final, first, last, window_seconds // INTERVAL, timeout_seconds, INTERVAL, slide)
-    return shown.select(*KEY, "unique_visitors")
+    shown.select(*KEY, "unique_visitors").createOrReplaceTempView(view)
+    return spark.table(view)
 
 
 def stream_running_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:

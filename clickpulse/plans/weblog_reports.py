@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpulse.functions.metrics import COUNT_COLUMNS, KEY_COLUMNS
 from clickpulse.operators import activity as A
 from clickpulse.operators import logs as L
+from clickpulse.operators import visits as V
 from clickpulse.operators.ingest import file_summary, late_lines
 from clickpulse.sources.landing import read_landing_lines
 from clickpulse.sources.parquet_store import append_hourly_report, read_hourly_report
 from clickpulse.sources.tables import read_table
-from clickpulse.sources.workspace import fresh_dir
+from clickpulse.sources.workspace import checkpoint_root, fresh_dir
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -26,8 +28,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weblog_lines")
 
 
-def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.parse_lines(_lines(spark, tables_dir))
+def _activity(spark: SparkSession, tables_dir: str, *fields: str, with_ms: bool = False) -> DataFrame:
+    return L.parse_lines(_lines(spark, tables_dir), fields=fields, with_ms=with_ms)
 
 
 def parse_activity(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -48,12 +50,12 @@ def rejected_log_lines(spark: SparkSession, tables_dir: str, quarantine_dir: str
 
 def hourly_activity_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases, cart adds and page views per product and event hour."""
-    return A.action_counts(_activity(spark, tables_dir))
+    return A.action_counts(_activity(spark, tables_dir, "product", "action"))
 
 
 def hourly_visitors_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct visitors per product and event hour."""
-    return A.distinct_visitors(_activity(spark, tables_dir))
+    return A.distinct_visitors(_activity(spark, tables_dir, "product", "visitor"))
 
 
 def hourly_under_exposed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def hourly_under_exposed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_activity_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Action counts per product and UTC event date."""
-    return A.action_counts(A.with_utc_day(_activity(spark, tables_dir)), keys=("product", "day"))
+    return A.action_counts(A.with_utc_day(_activity(spark, tables_dir, "product", "action")), keys=("product", "day"))
 
 
 # Distinct visitors and the three counts in one statement over the view
@@ -89,13 +91,13 @@ GROUP BY product, timestamp_hour
 
 def activity_sql_report(spark: SparkSession, tables_dir: str, view: str = "activity") -> DataFrame:
     """Parse once, expose the rows as a SQL view and run one report over it."""
-    _activity(spark, tables_dir).createOrReplaceTempView(view)
+    _activity(spark, tables_dir, "product", "visitor", "action").createOrReplaceTempView(view)
     return spark.sql(ACTIVITY_REPORT_STATEMENT.replace("FROM activity", f"FROM {view}"))
 
 
 def reporting_view_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid line with its one-month-ahead report date, in report column order."""
-    return A.reporting_view(_activity(spark, tables_dir))
+    return A.reporting_view(L.parse_lines(_lines(spark, tables_dir)))
 
 
 def hour_to_report_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,22 +110,6 @@ def activity_preview(spark: SparkSession, tables_dir: str, n: int = 20, show: bo
     return A.preview(hourly_activity_by_product(spark, tables_dir), n=n, show=show)
 
 
-# The batch job's two statements over the report view ``activity``, whose
-# ``timestamp_hour`` is the one-month-ahead report date.
-SHIFTED_VISITORS_STATEMENT = """
-SELECT product, timestamp_hour, count(DISTINCT visitor) AS unique_visitors
-FROM activity GROUP BY product, timestamp_hour
-"""
-
-SHIFTED_ACTIVITY_STATEMENT = """
-SELECT product, timestamp_hour,
-       count_if(action = 'purchase') AS purchase_count,
-       count_if(action = 'add_to_cart') AS add_to_cart_count,
-       count_if(action = 'page_view') AS page_view_count
-FROM activity GROUP BY product, timestamp_hour
-"""
-
-
 def shifted_reports(
     spark: SparkSession,
     lines: DataFrame,
@@ -133,13 +119,18 @@ def shifted_reports(
 ) -> tuple[DataFrame, DataFrame]:
     """The batch job: visitors and action counts per product and report date.
 
-    Parses ``lines``, registers the report view, runs both statements,
-    optionally prints a preview of each and appends the action report to
+    Parses ``lines`` and registers the report view, whose ``timestamp_hour`` is
+    the one-month-ahead report date.  Both reports come from one pass over it.
+    Optionally prints a preview of each and appends the action report to
     ``output_dir`` as Parquet partitioned by report date.
     """
     A.reporting_view(L.parse_lines(lines)).createOrReplaceTempView(view)
-    visitors = spark.sql(SHIFTED_VISITORS_STATEMENT.replace("FROM activity", f"FROM {view}"))
-    counts = spark.sql(SHIFTED_ACTIVITY_STATEMENT.replace("FROM activity", f"FROM {view}"))
+    report = A.counts_and_visitors(spark.table(view))
+    if preview_rows or output_dir is not None:
+        checkpoint_root(spark)
+        report = report.checkpoint()  # shown, appended and returned without parsing again
+    visitors = report.select(*KEY_COLUMNS, "unique_visitors")
+    counts = report.select(*KEY_COLUMNS, *COUNT_COLUMNS)
     if output_dir is not None:
         counts.repartition("timestamp_hour").write.partitionBy("timestamp_hour").mode("append").parquet(output_dir)
     if preview_rows:
@@ -148,14 +139,14 @@ def shifted_reports(
     return visitors, counts
 
 
-def batch_shifted_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Action counts per product and report date (UTC date plus one month)."""
-    return shifted_reports(spark, _lines(spark, tables_dir))[1]
+def batch_shifted_activity_report(spark: SparkSession, tables_dir: str, preview_rows: int = 20) -> DataFrame:
+    """Action counts per product and report date (UTC date plus one month), with a printed preview."""
+    return shifted_reports(spark, _lines(spark, tables_dir), preview_rows=preview_rows)[1]
 
 
-def batch_shifted_visitors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact distinct visitors per product and report date (UTC date plus one month)."""
-    return shifted_reports(spark, _lines(spark, tables_dir))[0]
+def batch_shifted_visitors_report(spark: SparkSession, tables_dir: str, preview_rows: int = 20) -> DataFrame:
+    """Exact distinct visitors per product and report date (UTC date plus one month), with a printed preview."""
+    return shifted_reports(spark, _lines(spark, tables_dir), preview_rows=preview_rows)[0]
 
 
 def batch_report_job(
@@ -165,6 +156,16 @@ def batch_report_job(
     return shifted_reports(spark, read_landing_lines(spark, landing_dir), preview_rows=preview_rows, output_dir=output_dir)
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str, timeout_ms: int = 7_200_000) -> DataFrame:
+    """Sessions of each visitor: when they began and ended, where from, and what was done in them."""
+    return V.visitor_sessions(_activity(spark, tables_dir, "referrer", "action", "visitor", "product", with_ms=True), timeout_ms)
+
+
+def product_purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, how many visitors viewed it, then put it in the cart, then bought it."""
+    return V.purchase_funnel(_activity(spark, tables_dir, "action", "visitor", "product", with_ms=True))
+
+
 def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, parsed lines, refusals by reason and the event-hour range."""
     return file_summary(_lines(spark, tables_dir))
@@ -172,6 +173,7 @@ def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_line_counts(spark: SparkSession, tables_dir: str, lateness_ms: int = 7_200_000) -> DataFrame:
     """Per landed file, valid lines a two-hour watermark over earlier files would call late."""
+    checkpoint_root(spark)
     return late_lines(_lines(spark, tables_dir), lateness_ms=lateness_ms)
 
 
@@ -180,4 +182,3 @@ def partitioned_activity_append(spark: SparkSession, tables_dir: str, output_dir
     target = output_dir or fresh_dir(spark, "hourly-activity")
     append_hourly_report(hourly_activity_by_product(spark, tables_dir), target)
     return read_hourly_report(spark, target)
-

@@ -146,3 +146,36 @@ SELECT product, CAST(count(DISTINCT visitor) AS BIGINT) AS unique_visitors FROM
 TOTAL_VISITORS_SQL = _ACTIVITY_CTE + """
 SELECT CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT visitor) AS BIGINT) AS unique_visitors FROM activity
 """
+
+# A session begins where a visitor's line comes over two hours after the one before it.
+VISITOR_SESSIONS_SQL = _ACTIVITY_CTE + f"""
+, gaps AS (
+    SELECT *, CASE WHEN CAST(ms AS HUGEINT) - lag(ms) OVER (PARTITION BY visitor ORDER BY ms) <= 7200000
+                   THEN 0 ELSE 1 END AS begins
+    FROM activity
+), numbered AS (
+    SELECT *, sum(begins) OVER (PARTITION BY visitor ORDER BY ms) AS session FROM gaps
+)
+SELECT visitor, min(ms) AS session_start, max(ms) AS session_end,
+       min(struct_pack(ms := ms, referrer := referrer)).referrer AS entry_referrer,
+       count(DISTINCT product) AS products, {_COUNTS}
+FROM numbered GROUP BY visitor, session
+"""
+
+PURCHASE_FUNNEL_SQL = _ACTIVITY_CTE + """
+, viewed AS (
+    SELECT product, visitor, min(ms) AS first_view FROM activity WHERE action = 'page_view' GROUP BY ALL
+), carted AS (
+    SELECT product, visitor, min(ms) AS first_cart FROM activity JOIN viewed USING (product, visitor)
+    WHERE action = 'add_to_cart' AND ms >= first_view GROUP BY ALL
+), bought AS (
+    SELECT DISTINCT product, visitor FROM activity JOIN carted USING (product, visitor)
+    WHERE action = 'purchase' AND ms >= first_cart
+)
+SELECT product,
+       (SELECT count(*) FROM viewed v WHERE v.product = p.product) AS viewers,
+       (SELECT count(*) FROM carted c WHERE c.product = p.product) AS carters,
+       (SELECT count(*) FROM bought b WHERE b.product = p.product) AS buyers,
+       (SELECT count(DISTINCT visitor) FROM activity a WHERE a.product = p.product AND action = 'purchase') AS all_buyers
+FROM (SELECT DISTINCT product FROM activity) p
+"""

@@ -19,6 +19,7 @@ CASES = [
     (KJ.kafka_hourly_activity, KS.KAFKA_HOURLY_ACTIVITY_SQL),
     (KJ.kafka_hourly_visitors, KS.KAFKA_HOURLY_VISITORS_SQL),
     (KJ.kafka_rejected_messages, KS.KAFKA_REJECTED_SQL),
+    (KJ.kafka_event_delay, KS.KAFKA_EVENT_DELAY_SQL),
     (KJ.kafka_word_count, KS.KAFKA_WORD_COUNT_SQL),
     (KJ.word_tokens, KS.WORD_TOKENS_SQL),
     (KJ.stream_word_count_batches, KS.STREAM_WORD_COUNT_BATCHES_SQL),

@@ -4,9 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from clickpulse.operators import logs as L
 from clickpulse.plans import replay, weblog_reports
 from clickpulse.sources.landing import read_landing_numbered
-from clickpulse.streaming import expiry, sketch_state, totals, watermark, words
+from clickpulse.streaming import expiry, main_job, totals, watermark, words
 from clickpulse.streaming.sources import landing_stream, record_stream
 from tests.builders import arrival, landing_folder, line, lines_table, records_table
 from tests.compare import as_multiset, spark_rows
@@ -81,14 +82,49 @@ def test_idle_expiry_stream_equals_replay(spark, scratch_dir):
     assert spark.table("statefulActivityByProduct").count() == live.count()
 
 
-def test_sketch_state_with_expiry_equals_replay(spark, scratch_dir):
+def test_main_job_equals_replay(spark, scratch_dir):
+    for name, files in (("few", _files()), ("crowded", _crowded_files())):
+        tables = lines_table(spark, files)
+        for per_trigger, timeout in ((1, 34), (10, 34), (2, 7200)):
+            run = f"{name}-{per_trigger}-{timeout}"
+            ck, log = os.path.join(scratch_dir, f"ck-{run}"), os.path.join(scratch_dir, f"log-{run}")
+            # The newest file comes first, and the others arrive after a restart.
+            newest = max(files, key=lambda n: files[n][0])
+            folder = landing_folder({newest: files[newest]})
+            for more in ({}, {n: files[n] for n in files if n != newest}):
+                landing_folder(more, folder)
+                _run(main_job.start_main_job(
+                    spark, landing_stream(spark, folder, per_trigger), ck, log, timeout, available_now=True, preview_rows=0,
+                    activity_view="liveActivity", visitors_view="liveVisitors",
+                ))
+            activity = spark.table("liveActivity")
+            _same(activity.drop("under_exposed"), replay.published_activity_snapshots(spark, tables, timeout_seconds=timeout))
+            # Small groups: the sketch is exact, so the estimates equal the replay's.
+            _same(spark.table("liveVisitors"), replay.published_visitor_snapshots(spark, tables, timeout_seconds=timeout))
+
+
+def test_stored_report_and_later_files_make_one_report(spark, scratch_dir):
     files = _files()
-    folder = landing_folder(files)
+    old = [name for name in files if files[name][0] < arrival(9)]
+    stored = main_job.summarise(L.parse_lines(spark.read.parquet(
+        os.path.join(lines_table(spark, {n: files[n] for n in old}), "weblog_lines.parquet"))))
+    folder = landing_folder({n: files[n] for n in files if n not in old})
+    ck, log = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "log")
+    _run(main_job.start_main_job(spark, landing_stream(spark, folder, 1), ck, log, None, available_now=True, preview_rows=0))
+    merged = main_job.with_stored_report(spark, log, stored)
     tables = lines_table(spark, files)
-    ck, state = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "state")
-    _run(sketch_state.start_expiring_sketches(spark, landing_stream(spark, folder, 2), ck, state, timeout_seconds=34, available_now=True))
-    # Small groups: the sketch is exact, so the estimates equal the replay's.
-    _same(sketch_state.estimates(spark, state, 34), replay.stream_approx_visitors(spark, tables, timeout_seconds=34))
+    _same(merged.drop("unique_visitors", "live_lines"), weblog_reports.hourly_activity_by_product(spark, tables))
+    _same(merged.select("product", "timestamp_hour", "unique_visitors"), weblog_reports.hourly_visitors_by_product(spark, tables))
+    assert merged.agg(F.sum("live_lines")).first()[0] == 5
+
+
+def test_visitor_state_size_follows_live_keys(spark):
+    tables = lines_table(spark, _files())
+    sizes = replay.landing_visitor_state_size(spark, tables, timeout_seconds=34).collect()
+    want = replay.idle_expiry_state_size(spark, tables).collect()
+    assert {(r.batch_time, r.live_keys) for r in sizes} == {(r.batch_time, r.live_keys) for r in want}
+    assert len(sizes) == 16
+    assert all(r.live_keys <= r.sketch_bytes <= 8192 * r.live_keys for r in sizes)
 
 
 def test_word_count_per_batch(spark, scratch_dir):
@@ -165,10 +201,6 @@ def test_published_views_follow_the_logs(spark, scratch_dir):
                                       view="liveTotals", available_now=True))
     _same(spark.table("liveTotals"), replay.stream_idle_expiry_activity(spark, tables).withColumn(
         "under_exposed", F.when(F.col("purchase_count") == 0, 0).otherwise(F.expr("page_view_count div purchase_count"))))
-    ck2, state = os.path.join(scratch_dir, "ck2"), os.path.join(scratch_dir, "state")
-    _run(sketch_state.start_expiring_sketches(spark, landing_stream(spark, folder, 2), ck2, state, timeout_seconds=34,
-                                              view="liveVisitors", available_now=True))
-    _same(spark.table("liveVisitors"), replay.stream_approx_visitors(spark, tables, timeout_seconds=34))
 
 
 def _crowded_files():
