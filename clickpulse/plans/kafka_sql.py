@@ -139,3 +139,31 @@ SELECT send_hour, count(*) AS valid_messages, count(*) FILTER (WHERE delay > 720
        CAST(min(delay) FILTER (WHERE 100 * reached >= 99 * total) AS DECIMAL(20, 0)) AS p99_delay_ms
 FROM ranked GROUP BY send_hour
 """
+
+# A key restarts when more than the timeout lies between two slots with lines of it.
+KAFKA_IDLE_EXPIRY_SQL = _CLICK_CTE + """
+, per_slot AS (
+    SELECT product, timestamp_hour, epoch_us("timestamp") // 10000000 AS slot,
+           count(*) FILTER (WHERE action = 'purchase') AS purchases,
+           count(*) FILTER (WHERE action = 'add_to_cart') AS cart_adds,
+           count(*) FILTER (WHERE action = 'page_view') AS page_views
+    FROM activity GROUP BY ALL
+), marked AS (
+    SELECT *, CASE WHEN (slot - 1 - lag(slot) OVER k) * 10 <= timeout_seconds THEN 0 ELSE 1 END AS restart
+    FROM per_slot, (VALUES (34), (7200)) AS t(timeout_seconds)
+    WINDOW k AS (PARTITION BY timeout_seconds, product, timestamp_hour ORDER BY slot)
+), lives AS (
+    SELECT *, sum(restart) OVER (PARTITION BY timeout_seconds, product, timestamp_hour ORDER BY slot DESC) - restart AS later
+    FROM marked
+), totals AS (
+    SELECT timeout_seconds, product, timestamp_hour, CAST(sum(purchases) AS BIGINT) AS purchase_count,
+           CAST(sum(cart_adds) AS BIGINT) AS add_to_cart_count, CAST(sum(page_views) AS BIGINT) AS page_view_count,
+           max(slot) AS slot
+    FROM lives WHERE later = 0 GROUP BY timeout_seconds, product, timestamp_hour
+)
+SELECT timeout_seconds, product, timestamp_hour, purchase_count, add_to_cart_count, page_view_count,
+       CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END AS under_exposed
+FROM totals
+WHERE ((SELECT max(epoch_us("timestamp") // 10000000) FROM kafka_records WHERE topic = 'weblog-lines') - slot) * 10
+      <= timeout_seconds
+"""

@@ -14,6 +14,9 @@ rows restart it from zero.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,7 +54,7 @@ def start_expiring_totals(
             define_live_view(spark, view, log_dir, timeout_seconds, interval_seconds)
             defined.append(view)
 
-    activity = L.parse_lines(lines, keep=("slot",))
+    activity = L.parse_lines(lines, keep=("slot",), fields=("action", "product"))
     writer = activity.writeStream.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -115,6 +118,17 @@ def live_keys(
     return _with_ratio(B.live_after(totals, last, timeout_seconds, interval_seconds).select(*KEY, *COUNTS))
 
 
+def live_keys_by_timeout(
+    spark: SparkSession, log_dir: str, timeouts: Sequence[int], interval_seconds: int = 10, as_of_slot: int | None = None
+) -> DataFrame:
+    """What ``live_keys`` gives under each of ``timeouts``, marked with ``timeout_seconds``."""
+    found = [
+        live_keys(spark, log_dir, t, interval_seconds, as_of_slot).select(F.lit(t).cast("bigint").alias("timeout_seconds"), "*")
+        for t in timeouts
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def _states(spark: SparkSession, log_dir: str, timeout_seconds: int | None, interval_seconds: int) -> DataFrame:
     return B.running_counts(B.segment(slot_counts(spark, log_dir), timeout_seconds, interval_seconds))
 

@@ -75,9 +75,8 @@ def start_main_job(
 
 def read_slots(spark: SparkSession, log_dir: str) -> DataFrame:
     """The log with one row for each key and slot."""
-    return CL.read_log(spark, log_dir, LOG_SCHEMA).groupBy(*KEY, "slot").agg(
-        *M.sum_count_aggs(), F.sum("line_count").alias("line_count"), H.merge_sketches(F.col("sketch")).alias("sketch")
-    )
+    log = CL.read_log(spark, log_dir, LOG_SCHEMA)
+    return log.groupBy(*KEY, "slot").agg(*M.sum_count_aggs(), H.merge_sketches(F.col("sketch")).alias("sketch"))
 
 
 def published(
@@ -102,11 +101,18 @@ def published(
     return shown.select(*KEY, *COUNTS, ratio.alias("under_exposed"), "unique_visitors")
 
 
-def with_stored_report(spark: SparkSession, log_dir: str, stored: DataFrame) -> DataFrame:
-    """Never-expiring totals over a stored report, as ``summarise`` gives it, and the log of later files."""
-    live = read_slots(spark, log_dir).drop("slot").withColumn("live_lines", F.col("line_count"))
-    both = stored.withColumn("live_lines", F.lit(0).cast("bigint")).unionByName(live)
-    merged = both.groupBy(*KEY).agg(
-        *M.sum_count_aggs(), H.merge_sketches(F.col("sketch")).alias("sketch"), F.sum("live_lines").alias("live_lines")
+def store_report(lines: DataFrame, path: str) -> None:
+    """Write counts and visitor sketches of landed lines, to be continued by ``stored_and_live``."""
+    summarise(L.parse_lines(lines, fields=FIELDS)).write.parquet(path)
+
+
+def stored_and_live(spark: SparkSession, stored_dir: str, log_dir: str, view: str = "ActivityReport") -> DataFrame:
+    """Publish never-expiring totals over a stored report and the log of the files that landed since."""
+    columns = [*KEY, *COUNTS, "sketch"]
+    live = CL.read_log(spark, log_dir, LOG_SCHEMA).select(*columns, F.col("line_count").alias("live_lines"))
+    stored = spark.read.schema(LOG_SCHEMA).parquet(stored_dir).select(*columns, F.lit(0).cast("bigint").alias("live_lines"))
+    merged = stored.unionByName(live).groupBy(*KEY).agg(
+        *M.sum_count_aggs(), H.estimate(H.merge_sketches(F.col("sketch"))).alias("unique_visitors"), F.sum("live_lines").alias("live_lines")
     )
-    return merged.select(*KEY, *COUNTS, H.estimate(F.col("sketch")).alias("unique_visitors"), "live_lines")
+    merged.createOrReplaceTempView(view)
+    return spark.table(view)

@@ -1,6 +1,6 @@
 import os
 
-from clickpulse.__main__ import _reports, main
+from clickpulse.__main__ import _parser, _reports, main
 from tests.conftest import data_dir
 
 
@@ -30,3 +30,8 @@ def test_stream_command_runs_to_completion(spark, scratch_dir):
 
     row = current_table(spark, out).first()
     assert (row.purchase_count, row.page_view_count) == (1, 2)
+
+
+def test_word_count_command_takes_brokers_and_topics():
+    args = _parser().parse_args(["word-count", "one:9092,two:9092", "chat,news", "--checkpoint", "ck", "--output", "log"])
+    assert (args.brokers, args.topics, args.trigger_seconds) == ("one:9092,two:9092", "chat,news", 2)

@@ -4,7 +4,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from clickpulse.operators import logs as L
 from clickpulse.plans import replay, weblog_reports
 from clickpulse.sources.landing import read_landing_numbered
 from clickpulse.streaming import expiry, main_job, totals, watermark, words
@@ -106,12 +105,13 @@ def test_main_job_equals_replay(spark, scratch_dir):
 def test_stored_report_and_later_files_make_one_report(spark, scratch_dir):
     files = _files()
     old = [name for name in files if files[name][0] < arrival(9)]
-    stored = main_job.summarise(L.parse_lines(spark.read.parquet(
-        os.path.join(lines_table(spark, {n: files[n] for n in old}), "weblog_lines.parquet"))))
+    early = spark.read.parquet(os.path.join(lines_table(spark, {n: files[n] for n in old}), "weblog_lines.parquet"))
+    stored = os.path.join(scratch_dir, "stored")
+    main_job.store_report(early, stored)
     folder = landing_folder({n: files[n] for n in files if n not in old})
     ck, log = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "log")
     _run(main_job.start_main_job(spark, landing_stream(spark, folder, 1), ck, log, None, available_now=True, preview_rows=0))
-    merged = main_job.with_stored_report(spark, log, stored)
+    merged = main_job.stored_and_live(spark, stored, log)
     tables = lines_table(spark, files)
     _same(merged.drop("unique_visitors", "live_lines"), weblog_reports.hourly_activity_by_product(spark, tables))
     _same(merged.select("product", "timestamp_hour", "unique_visitors"), weblog_reports.hourly_visitors_by_product(spark, tables))
