@@ -16,6 +16,7 @@ from clickpulse.operators import activity as A
 from clickpulse.operators import logs as L
 from clickpulse.operators import visits as V
 from clickpulse.operators.ingest import file_summary, late_lines
+from clickpulse.plans.report_store import load_files, read_store
 from clickpulse.sources.landing import read_landing_lines
 from clickpulse.sources.parquet_store import append_hourly_report, read_hourly_report
 from clickpulse.sources.tables import read_table
@@ -182,3 +183,11 @@ def partitioned_activity_append(spark: SparkSession, tables_dir: str, output_dir
     target = output_dir or fresh_dir(spark, "hourly-activity")
     append_hourly_report(hourly_activity_by_product(spark, tables_dir), target)
     return read_hourly_report(spark, target)
+
+
+def landing_store_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load landed files into the hourly store, skipping those sent again, and read the store."""
+    checkpoint_root(spark)
+    target = store_dir or fresh_dir(spark, "hourly-store")
+    load_files(spark, _lines(spark, tables_dir), target)
+    return read_store(spark, target)

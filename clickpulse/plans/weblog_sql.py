@@ -179,3 +179,16 @@ SELECT product,
        (SELECT count(DISTINCT visitor) FROM activity a WHERE a.product = p.product AND action = 'purchase') AS all_buyers
 FROM (SELECT DISTINCT product FROM activity) p
 """
+
+# Of files with the same numbered lines only the first to arrive is loaded.
+STORE_LOAD_SQL = _ACTIVITY_CTE + f"""
+, contents AS (
+    SELECT file_name, min(arrived_at) AS arrived_at,
+           CAST(list_sort(list(DISTINCT struct_pack(line_no := line_no, value := value))) AS VARCHAR) AS content
+    FROM weblog_lines GROUP BY file_name
+), loaded AS (
+    SELECT file_name FROM contents QUALIFY row_number() OVER (PARTITION BY content ORDER BY arrived_at, file_name) = 1
+)
+SELECT product, timestamp_hour, {_COUNTS}, count(DISTINCT visitor) AS unique_visitors
+FROM activity WHERE file_name IN (SELECT file_name FROM loaded) GROUP BY product, timestamp_hour
+"""

@@ -21,6 +21,7 @@ CASES = [
     (R.late_line_counts, S.LATE_LINE_COUNTS_SQL, None),
     (R.partitioned_activity_append, S.HOURLY_ACTIVITY_SQL, None),
     (R.visitor_sessions, S.VISITOR_SESSIONS_SQL, None),
+    (R.landing_store_load, S.STORE_LOAD_SQL, None),
     (R.product_purchase_funnel, S.PURCHASE_FUNNEL_SQL, None),
 ]
 
