@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions import parsing as P
 from clickpulse.operators.logs import classify_lines, parse_lines
 from clickpulse.operators.scan import prefix_aggregate
+from clickpulse.sources.workspace import written
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
@@ -34,14 +35,15 @@ def late_lines(lines: DataFrame, lateness_ms: int = 7_200_000, block_seconds: in
     arrive at the same instant do not see each other, so maxima are taken per
     arrival instant and scanned in arrival order (a blocked prefix maximum
     over instants, one row per file at most).  The lines are read twice:
-    once for the per-file summary, which is checkpointed, and once to count
+    once for the per-file summary, which is written down, and once to count
     late lines against it.
     """
     c = classify_lines(lines).select("file_name", "arrived_at", "ms", "reason")
-    files = c.groupBy("file_name").agg(
+    summary = c.groupBy("file_name").agg(
         F.max("arrived_at").alias("arrived_at"),
         F.max(F.when(F.col("reason").isNull(), F.col("ms"))).alias("file_max"),
-    ).checkpoint()
+    )
+    files = written(summary, "file-times")
     instants = files.groupBy("arrived_at").agg(F.max("file_max").alias("inst_max"))
     instants = instants.withColumn("_block", F.floor(F.unix_seconds("arrived_at") / block_seconds))
     marks = prefix_aggregate(instants, "arrived_at", "_block", {"inst_max": "prior_max"}, kind="max", inclusive=False)

@@ -20,7 +20,7 @@ from clickpulse.plans.report_store import load_files, read_store
 from clickpulse.sources.landing import read_landing_lines
 from clickpulse.sources.parquet_store import append_hourly_report, read_hourly_report
 from clickpulse.sources.tables import read_table
-from clickpulse.sources.workspace import checkpoint_root, fresh_dir
+from clickpulse.sources.workspace import checkpoint_root, fresh_dir, written
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -128,8 +128,7 @@ def shifted_reports(
     A.reporting_view(L.parse_lines(lines)).createOrReplaceTempView(view)
     report = A.counts_and_visitors(spark.table(view))
     if preview_rows or output_dir is not None:
-        checkpoint_root(spark)
-        report = report.checkpoint()  # shown, appended and returned without parsing again
+        report = written(report, "shifted-report")  # shown, appended and returned without parsing again
     visitors = report.select(*KEY_COLUMNS, "unique_visitors")
     counts = report.select(*KEY_COLUMNS, *COUNT_COLUMNS)
     if output_dir is not None:
@@ -174,7 +173,6 @@ def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_line_counts(spark: SparkSession, tables_dir: str, lateness_ms: int = 7_200_000) -> DataFrame:
     """Per landed file, valid lines a two-hour watermark over earlier files would call late."""
-    checkpoint_root(spark)
     return late_lines(_lines(spark, tables_dir), lateness_ms=lateness_ms)
 
 

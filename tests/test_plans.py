@@ -13,6 +13,9 @@ JOBS = [
     weblog_reports.activity_sql_report,
     weblog_reports.batch_shifted_activity_report,
     weblog_reports.late_line_counts,
+    weblog_reports.visitor_sessions,
+    weblog_reports.product_purchase_funnel,
+    kafka_jobs.kafka_event_delay,
     kafka_jobs.kafka_word_count,
     kafka_jobs.documents_word_count,
     events_reports.events_idle_expiry_activity,
@@ -39,6 +42,16 @@ def test_hourly_report_reads_only_the_value_column(spark):
     assert "ReadSchema: struct<value:string>" in plan
 
 
+def test_late_lines_scan_the_table_once_more_after_the_summary(spark):
+    plan = _plan(weblog_reports.late_line_counts(spark, data_dir("sf0.001")))
+    assert plan.split("== Initial Plan ==")[-1].count("weblog_lines.parquet") == 1
+
+
+def test_hourly_report_builds_only_the_fields_it_needs(spark):
+    plan = _plan(weblog_reports.hourly_activity_by_product(spark, data_dir("sf0.001")))
+    assert "referrer" not in plan and "visitor" not in plan and "product" in plan
+
+
 def test_topic_filter_reaches_the_scan(spark):
     plan = _plan(kafka_jobs.kafka_hourly_activity(spark, data_dir("sf0.001")))
     assert "PushedFilters: [In(topic" in plan or "PushedFilters: [IsNotNull(topic), EqualTo(topic" in plan
