@@ -1,140 +1,128 @@
 """Toxicity scores from two Kneser-Ney word models, one of toxic and one of ordinary documents.
 
-Each model discounts its class's counts and gives what it takes away to counts
-that both share: in how many contexts a word stands anywhere in the corpus.  An
-expression that few labelled documents hold is left to the shared counts alone,
-so it speaks for neither class.  A document's score comes from the difference of
-its two log-likelihoods, normalised by its length and calibrated on labelled
-documents that the counts have not seen.
-
-Words are counted under ``WORDS`` hash values, which bounds the models' size.
+Each model discounts its class's counts of a word and gives what it takes away
+to the word's pieces, runs of ``PIECE`` characters.  So a rare word, or a form of
+it that no labelled document holds, is judged by the words that share its pieces.
+The pieces' counts are discounted in turn, in favour of the number of different
+words that hold a piece anywhere in the corpus.  A document's score comes from
+its words' differences of log-probability, calibrated on labelled documents that
+the counts have not seen.
+
+All documents and labelled rows are counted.  The counts and weights are tables,
+written once and joined to the documents' words.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.logistic import fit_logistic, labelled_sample, sigmoid, with_one
-from clickpulse.llm.tokens import plain_words
+from clickpulse.llm.licenses import plain_words
+from clickpulse.llm.logistic import fit_logistic, fold, labelled_sample
+from clickpulse.sources.workspace import written
 
-WORDS = 1 << 18
-MAX_LABELLED = 40_000
+MAX_CALIBRATION = 40_000
 DISCOUNT = 0.75
-#: A word's own counts matter if this share of the labelled documents' square root holds it.
-#: Chance differences between the classes grow with that root, too.
-MIN_ROOT_SHARE = 1 / 3
-_CONTEXTS = 64
-
-
-class _Ids(dict):
-    """Hash values of words, kept while there are not too many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = found = zlib.crc32(word) % WORDS
-        return found
-
-
-_ids = _Ids()
-
-
-def word_ids(text: str | None) -> np.ndarray:
-    return np.array([_ids[w] for w in plain_words(text)], np.int64)
-
-
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, a bit set for each group of words that it follows."""
-    seen = np.zeros(WORDS * _CONTEXTS, np.uint8)
-    for batch in batches:
-        for text in batch.column("text").to_pylist():
-            ids = word_ids(text)
-            seen[ids[1:] * _CONTEXTS + ids[:-1] % _CONTEXTS] = 1
-    bits = np.packbits(seen.reshape(-1, _CONTEXTS), axis=1, bitorder="little").view("<i8").ravel()
-    words = np.flatnonzero(bits)
-    yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(bits[words])], ["word", "contexts"])
-
-
-def shared_counts(docs: DataFrame) -> np.ndarray:
-    """For each hash value, about how many different words it follows in all of ``docs``."""
-    masks = docs.select("text").mapInArrow(_contexts, "word long, contexts long")
-    counts = masks.groupBy("word").agg(F.bit_count(F.bit_or("contexts")).alias("n")).toPandas()  # at most WORDS rows
-    out = np.zeros(WORDS)
-    free = np.maximum(1 - counts["n"].to_numpy() / _CONTEXTS, 0.5 / _CONTEXTS)
-    out[counts["word"].to_numpy()] = -_CONTEXTS * np.log(free)
-    return out
-
-
-def _documents_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and class, how many documents hold it."""
-    counts = np.zeros((2, WORDS), np.int64)
-    documents = np.zeros(2, np.int64)
-    for batch in batches:
-        for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
-            counts[int(label == 1), np.unique(word_ids(text))] += 1
-            documents[int(label == 1)] += 1
-    words = np.flatnonzero(counts.any(axis=0))
-    rows = [np.append(words, -1), np.append(counts[0, words], documents[0]), np.append(counts[1, words], documents[1])]
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["word", "ordinary", "toxic"])
-
-
-def word_weights(training: DataFrame, shared: np.ndarray) -> np.ndarray:
-    """For each hash value, its log-probability among toxic documents less that among ordinary ones."""
-    partial = training.select("text", "label").mapInArrow(_documents_with, "word long, ordinary long, toxic long")
-    found = partial.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
-    n_documents = found.loc[found["word"] < 0, ["ordinary", "toxic"]].to_numpy().sum()
-    found = found[found["word"] >= 0]
-    counts = np.zeros((2, WORDS))
-    counts[:, found["word"].to_numpy()] = found[["ordinary", "toxic"]].to_numpy().T
-    known = counts.sum(axis=0) >= max(3, MIN_ROOT_SHARE * np.sqrt(n_documents))
-    kept = np.where(known, np.maximum(counts - DISCOUNT, 0), 0)
-    mass = np.where(known, counts, 0).sum(axis=1)
-    if not mass.all():
-        return np.zeros(WORDS)
-    backoff = 1 - kept.sum() / mass.sum()
-    lower = (shared + 1) / (shared + 1).sum()
-    models = (1 - backoff) * kept / kept.sum(axis=1, keepdims=True).clip(1) + backoff * lower
-    return np.where(known, np.log(models[1]) - np.log(models[0]), 0.0)
-
-
-def _features(texts: pd.Series, weights: np.ndarray) -> np.ndarray:
-    """The difference of log-likelihoods by word and by the root of the length, and the length's logarithm."""
-    ids = [word_ids(x) for x in texts]
-    difference = np.array([weights[x].sum() for x in ids])
-    length = np.maximum([len(x) for x in ids], 1)
-    return np.column_stack([difference / length, difference / np.sqrt(length), np.log(length)])
-
-
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``docs`` with ``score``, the probability from 0 to 1 that a document is toxic.
+PIECE = 5
+#: So many of the commonest words are broadcast, which spares most words of the documents a shuffle.
+COMMON_WORDS = 50_000
+_FEATURES = ("mean", "peak", "loudness")
 
-    ``labels`` has ``doc_id`` and ``toxic``.  At most ``max_labelled`` of its
-    rows are learnt from, none of them in fold 0.  Null and empty texts get the
-    score of a text that says nothing; without labels every score is 0.5 or
-    follows the length alone.  An input column ``score`` is replaced.
-    """
-    context = docs.sparkSession.sparkContext
-    sample = F.broadcast(labelled_sample(labels, "toxic", max_labelled))  # at most max_labelled rows
-    known = docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("label_id"))
-    weights = context.broadcast(word_weights(known.where("fold > 1"), shared_counts(docs)))
 
-    @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_features(texts, weights.value)), dtype=object)
+def _words(text: Column) -> Column:
+    """The text's different words."""
+    return F.array_distinct(plain_words(F.lower(text)))
+
+
+def _pieces(word: Column) -> Column:
+    """The different runs of ``PIECE`` characters in the word and the signs for its start and end."""
+    whole = F.concat(F.lit("^"), word, F.lit("$"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(whole) - PIECE + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda at: F.substr(whole, at, F.lit(PIECE))))
+
 
-    unseen = known.where("fold = 1").select(features("text").alias("features"), "label").toPandas()
-    x = np.array(unseen["features"].tolist()).reshape(-1, 3)
-    calibration = fit_logistic(x, unseen["label"].to_numpy(float), ridge=1e-3)
+def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each word, how many documents hold it: ``n`` of all, ``ordinary`` and ``toxic`` of those to learn from."""
+    known = labels.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("label"))
+    known = known.where((fold(F.col("label_id")) > 1) & F.col("label").isNotNull()).groupBy("label_id").agg(F.max("label").alias("label"))
+    words = docs.join(known, docs["doc_id"] == known["label_id"], "left").select(F.explode(_words(docs["text"])).alias("word"), "label")
+    return words.groupBy("word").agg(
+        F.count("*").alias("n"), F.count_if(F.col("label") != 1).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic")
+    )
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(sigmoid(with_one(_features(texts, weights.value)) @ calibration))
 
-    return docs.withColumn("score", score(docs["text"]))
+def _log_ratio(counts: DataFrame, shared: str, tilt: Column) -> Column:
+    """Log-probability in the toxic model less that in the ordinary one, for rows of ``counts``.
+
+    Both give the same share to the lower order: ``shared`` counts, moved towards a class by ``tilt``.
+    """
+    kept = lambda name: F.greatest(F.col(name) - DISCOUNT, F.lit(0.0))
+    sums = counts.agg(
+        F.sum(shared), *(f(x) for x in ("toxic", "ordinary") for f in (F.sum, lambda name: F.sum(kept(name))))
+    ).first()
+    everything, toxic, kept_toxic, ordinary, kept_ordinary = (float(x or 0) for x in sums)
+    if not toxic or not ordinary:
+        return F.lit(0.0)
+    backoff = max(1 - kept_toxic / toxic, 1 - kept_ordinary / ordinary)
+    lower = F.col(shared) * (backoff / everything)
+    model = lambda name, total, lean: kept(name) * ((1 - backoff) / max(total, 1.0)) + lower * F.exp(lean / 2)
+    return F.log(model("toxic", kept_toxic, tilt)) - F.log(model("ordinary", kept_ordinary, -tilt))
+
+
+def word_weights(counts: DataFrame) -> DataFrame:
+    """``word_hash``, ``n`` and ``weight``, the difference of log-probabilities, for each word of ``counts``."""
+    held = counts.select("*", F.explode(_pieces(F.col("word"))).alias("piece"))
+    pieces = written(held.groupBy("piece").agg(
+        F.count("*").alias("words"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")
+    ), "toxicity-pieces")
+    pieces = pieces.select("piece", _log_ratio(pieces, "words", F.lit(0.0)).alias("lean"))
+    leaning = held.join(pieces, "piece").groupBy("word", "n", "ordinary", "toxic").agg(F.avg("lean").alias("lean"))
+    return leaning.select(F.xxhash64("word").alias("word_hash"), "n", _log_ratio(counts, "n", F.col("lean")).alias("weight"))
+
+
+def _text_key(text: Column) -> list[Column]:
+    known = F.coalesce(text, F.lit(""))
+    return [F.xxhash64(known).alias("text_hash"), F.octet_length(known).alias("text_size")]
+
+
+def text_features(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each different text with words: their number, and their weights' mean, maximum and log-mean-exp."""
+    common = F.broadcast(weights.orderBy(F.desc("n"), "word_hash").limit(COMMON_WORDS).select("word_hash", "weight"))
+    hashes = F.transform(_words(docs["text"]), lambda word: F.xxhash64(word))
+    words = docs.select(*_text_key(docs["text"]), hashes.alias("hashes"))
+    words = words.select("text_hash", "text_size", F.size("hashes").alias("n_words"), F.explode("hashes").alias("word_hash"))
+    rare = words.join(common, "word_hash", "left_anti").join(weights.select("word_hash", "weight"), "word_hash")
+    weight = F.col("weight")
+    # Equal texts add up to the same means.
+    return words.join(common, "word_hash").unionByName(rare).groupBy("text_hash", "text_size", "n_words").agg(
+        F.avg(weight).alias("mean"), F.max(weight).alias("peak"), F.log(F.avg(F.exp(weight))).alias("loudness")
+    )
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibration: int = MAX_CALIBRATION) -> DataFrame:
+    """``docs`` with ``score``, the probability from 0 to 1 that a document is toxic.
+
+    ``labels`` has ``doc_id`` and ``toxic``.  All its rows are learnt from but
+    those in fold 0; the few calibration weights are fitted on fold 1 of a
+    sample of ``max_calibration``.  Null and empty texts get the score of a text
+    that says nothing; without labels every score is 0.5.  An input column
+    ``score`` is replaced.
+    """
+    counts = written(word_counts(docs, labels), "toxicity-counts")
+    weights = written(word_weights(counts), "toxicity-weights")
+    found = written(text_features(docs, weights), "toxicity-features")
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        text_hash, text_size = _text_key(rows["text"])
+        return rows.join(found, (text_hash == found["text_hash"]) & (text_size == found["text_size"]), "left")
+
+    n_words = F.coalesce(found["n_words"], F.lit(1)).cast("double")
+    mean, peak, loudness = (F.coalesce(found[x], F.lit(0.0)) for x in _FEATURES)
+    features = [mean, mean * F.sqrt(n_words), peak, F.log(n_words), loudness]
+    sample = F.broadcast(labelled_sample(labels, "toxic", max_calibration).where("fold = 1"))  # at most max_calibration rows
+    unseen = with_features(docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("label_id")))
+    rows = np.array(unseen.select(*features, F.col("label").cast("double")).toPandas(), float).reshape(-1, len(features) + 1)
+    constant, *slopes = fit_logistic(rows[:, :-1], rows[:, -1], ridge=0.1).tolist()
+    total = sum((slope * x for slope, x in zip(slopes, features, strict=True)), F.lit(constant))
+    return with_features(docs).withColumn("score", 1 / (1 + F.exp(-total))).drop(*(found[x] for x in found.columns))

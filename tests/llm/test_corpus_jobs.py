@@ -183,6 +183,18 @@ def test_scores_find_held_out_documents(spark, score, label, bad):
     assert score(docs, labels.limit(0)).count() == len(texts) + 1
 
 
+def test_toxicity_knows_rare_forms_by_their_pieces(spark):
+    # Made-up prose; every fifth document holds two forms of a made-up insult, each form in a few documents only.
+    choose = random.Random(6)
+    vocabulary = [f"{a}{b}" for a in ("mel", "tor", "san", "ir", "pa") for b in ("do", "vin", "kel", "ra", "sut", "om", "ne", "ji")]
+    forms = [f"blorp{a}{b}" for a in "aeiou" for b in ("n", "st", "k", "lig", "m", "ren", "x", "t", "d", "sch", "f", "gt")]
+    texts = [" ".join(choose.choices(vocabulary, k=40) + choose.sample(forms, 2 * (i % 5 == 0))) for i in range(1000)]
+    docs = B.documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic")).distinct()
+    rows = score_toxicity(docs, labels).where((fold(F.col("doc_id")) == 0) & (F.col("doc_id") % 5 == 0)).collect()
+    assert len(rows) > 20 and np.mean([r.score >= 0.5 for r in rows]) > 0.9
+
+
 def test_empty_tables(spark):
     none = B.documents(spark).limit(0)
     benchmark = none.select(F.col("doc_id").alias("item_id"), "text")
