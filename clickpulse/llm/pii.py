@@ -6,8 +6,8 @@ from ``MIN_SCORE``.  So numbers that could be anything are only reported where
 their surroundings name them.
 
 The patterns start only where a longer match can't begin earlier, and give
-nothing back once matched.  That changes no result, and keeps the time for long
-runs of letters or digits proportional to their length.
+nothing back once matched, or a few signs at most.  That changes no result, and
+keeps the time for long runs of letters or digits proportional to their length.
 """
 
 from __future__ import annotations
@@ -74,6 +74,17 @@ class Kind:
     sign: str = ""
 
 
+#: Countries by the length of their international account numbers.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD TG",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(
+    rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, names in _ACCOUNT_LENGTHS.items()
+)
 _PHONE_WORDS = r"(?i)\b(?:phone|telephone|tel|mobile|cell|call|fax|telefon|handy|teléfono|téléphone)\b"
 BASE_KINDS = (
     Kind(
@@ -86,7 +97,7 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, 0.5, _PHONE_WORDS, "+"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])",
          lambda x: passes_mod_97(F.translate(x, " ", "")), 0.6, r"(?i)\b(?:iban|account|konto|compte|cuenta)\b"),
     Kind("local_phone", r"(?<![0-9+().-])[0-9(](?:[\x20().-]?[0-9]){8,14}+(?![0-9])", _is_phone, 0.2, _PHONE_WORDS),
     Kind("secret", r"(?<![A-Za-z0-9])[0-9a-f]{32,64}+(?![A-Za-z0-9])",

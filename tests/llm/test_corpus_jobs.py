@@ -133,6 +133,18 @@ def test_personal_data(spark):
     assert not any(B.personal_data(x) for x in masked.values())
 
 
+def _found(spark, texts, kind):
+    rows = pii.find_personal_data(B.documents(spark, texts)).distinct().orderBy("doc_id").collect()
+    return [[r.text[x.start : x.end] for x in r.spans if x.kind == kind] for r in rows]
+
+
+def test_account_numbers_end_before_the_next_word(spark):
+    # Example numbers from the standard's documentation, in made-up sentences.
+    spaced, plain = "DE89 3704 0044 0532 0130 00", "DE89370400440532013000"
+    texts = [f"{spaced} Please pay", f"{plain} BIC COBADEFFXXX", f"{spaced} EUR 100", f"{plain} GB82 WEST 1234 5698 7654 32 OK", f"{plain}0 A"]
+    assert _found(spark, texts, "iban") == [[spaced], [plain], [spaced], [plain, "GB82 WEST 1234 5698 7654 32"], []]
+
+
 def test_many_matches_keep_their_places(spark):
     text = " ".join(f"é{i} m{i}@example.org" for i in range(700))
     row = pii.find_personal_data(B.documents(spark, [text])).first()
