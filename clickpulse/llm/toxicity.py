@@ -27,9 +27,15 @@ DISCOUNT = 0.75
 PIECE = 5
 #: So many of the commonest words are broadcast, which spares most words of the documents a shuffle.
 COMMON_WORDS = 50_000
+#: Tables of two numbers a row are broadcast up to this many rows, and joined by a shuffle beyond.
+BROADCAST_ROWS = 2_000_000
 _FEATURES = ("mean", "peak", "loudness")
 
 
+def _small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _words(text: Column) -> Column:
     """The text's different words."""
     return F.array_distinct(plain_words(F.lower(text)))
@@ -46,6 +52,7 @@ def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """For each word, how many documents hold it: ``n`` of all, ``ordinary`` and ``toxic`` of those to learn from."""
     known = labels.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("label"))
     known = known.where((fold(F.col("label_id")) > 1) & F.col("label").isNotNull()).groupBy("label_id").agg(F.max("label").alias("label"))
+    known = _small(known)
     words = docs.join(known, docs["doc_id"] == known["label_id"], "left").select(F.explode(_words(docs["text"])).alias("word"), "label")
     return words.groupBy("word").agg(
         F.count("*").alias("n"), F.count_if(F.col("label") != 1).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic")
@@ -76,8 +83,12 @@ def word_weights(counts: DataFrame) -> DataFrame:
     pieces = written(held.groupBy("piece").agg(
         F.count("*").alias("words"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")
     ), "toxicity-pieces")
-    pieces = pieces.select("piece", _log_ratio(pieces, "words", F.lit(0.0)).alias("lean"))
-    leaning = held.join(pieces, "piece").groupBy("word", "n", "ordinary", "toxic").agg(F.avg("lean").alias("lean"))
+    # The others lean to neither side.
+    leans = pieces.where("ordinary + toxic > 0").select(
+        F.xxhash64("piece").alias("piece_hash"), _log_ratio(pieces, "words", F.lit(0.0)).alias("lean")
+    )
+    leaning = held.withColumn("piece_hash", F.xxhash64("piece")).join(_small(leans), "piece_hash", "left")
+    leaning = leaning.groupBy("word", "n", "ordinary", "toxic").agg(F.avg(F.coalesce("lean", F.lit(0.0))).alias("lean"))
     return leaning.select(F.xxhash64("word").alias("word_hash"), "n", _log_ratio(counts, "n", F.col("lean")).alias("weight"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickpulse.llm import bpe, components, decontamination, licenses, pii, quality_rules, sharding, simhash, token_files
 from clickpulse.llm.logistic import fold
 from clickpulse.llm.quality_classifier import score_quality
-from clickpulse.llm.toxicity import score_toxicity
+from clickpulse.llm.toxicity import score_toxicity, word_counts
 from tests.llm import brute_force as B
 
 
@@ -207,6 +207,14 @@ def test_toxicity_knows_rare_forms_by_their_pieces(spark):
     assert len(rows) > 20 and np.mean([r.score >= 0.5 for r in rows]) > 0.9
 
 
+def test_toxicity_counts_every_document_and_label(spark):
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("Same w"), F.col("id") % 1000).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    learnt = docs.where(fold(F.col("doc_id")) > 1).count()
+    row = word_counts(docs, labels).where("word = 'same'").first()
+    assert (row.n, row.ordinary + row.toxic) == (50_000, learnt)
+
+
 def test_empty_tables(spark):
     none = B.documents(spark).limit(0)
     benchmark = none.select(F.col("doc_id").alias("item_id"), "text")
