@@ -85,6 +85,13 @@ _ACCOUNT_LENGTHS = {
 _ACCOUNT = "|".join(
     rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, names in _ACCOUNT_LENGTHS.items()
 )
+# A number ends with a group of digits: before another number, at best one that starts with 0, or else as late as it can.
+_PHONE_SIGN, _NEXT_PHONE = r"[\x20().-]{0,2}[0-9]", r"(?:[\x20().-]{0,2}[0-9]){8}"
+_LOCAL_PHONE = (
+    rf"[0-9(](?:(?:[\x20().-]?[0-9]){{8,14}}?(?![0-9])(?=\x20\(?0{_NEXT_PHONE})"
+    rf"|(?:[\x20().-]?[0-9]){{8,14}}?(?![0-9])(?={_PHONE_SIGN}{_NEXT_PHONE})"
+    r"|(?:[\x20().-]?[0-9]){8,14}(?![0-9]))"
+)
 _PHONE_WORDS = r"(?i)\b(?:phone|telephone|tel|mobile|cell|call|fax|telefon|handy|teléfono|téléphone)\b"
 BASE_KINDS = (
     Kind(
@@ -99,8 +106,8 @@ BASE_KINDS = (
 MORE_KINDS = (
     Kind("iban", rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])",
          lambda x: passes_mod_97(F.translate(x, " ", "")), 0.6, r"(?i)\b(?:iban|account|konto|compte|cuenta)\b"),
-    Kind("local_phone", r"(?<![0-9+().-])[0-9(](?:[\x20().-]?[0-9]){8,14}+(?![0-9])", _is_phone, 0.2, _PHONE_WORDS),
-    Kind("secret", r"(?<![A-Za-z0-9])[0-9a-f]{32,64}+(?![A-Za-z0-9])",
+    Kind("local_phone", rf"(?<![0-9+().-]){_LOCAL_PHONE}", _is_phone, 0.2, _PHONE_WORDS),
+    Kind("secret", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}+(?![A-Za-z0-9])",
          lambda _: F.lit(True), 0.2, r"(?i)\b(?:token|secret|password|passwd|api[_ -]?key|key)\b"),
 )
 KINDS = (*BASE_KINDS, *MORE_KINDS)
@@ -114,10 +121,20 @@ def _matches(text: Column, kind: Kind, use: Callable[[Column, Column], Column],
     return F.when(F.contains(text, F.lit(kind.sign)), seen).otherwise(none) if kind.sign else seen
 
 
-def _score(kind: Kind, found: Column, before: Column, after: Column) -> Column:
-    near = F.concat(F.right(before, F.lit(CONTEXT_CHARS)), F.lit(" \n "), F.left(after, F.lit(CONTEXT_CHARS)))
+def _near(found: Column, parts: Column, i: Column) -> Column:
+    """What stands around match ``i``, up to three other matches on either side included."""
+    chars, none = F.lit(CONTEXT_CHARS), F.lit("")
+    before = [F.coalesce(F.concat(F.right(F.get(parts, i - k), chars), F.get(found, i - k)), none) for k in (3, 2, 1)]
+    after = [F.coalesce(F.concat(F.get(found, i + k), F.left(F.get(parts, i + k + 1), chars)), none) for k in (1, 2, 3)]
+    return F.concat(
+        F.right(F.concat(*before, F.right(parts[i], chars)), chars), F.lit(" \n "), F.left(F.concat(F.left(parts[i + 1], chars), *after), chars)
+    )
+
+
+def _score(kind: Kind, found: Column, parts: Column, i: Column) -> Column:
+    near = _near(found, parts, i)
     score = F.lit(kind.score) + F.when(F.rlike(near, F.lit(kind.context)), CONTEXT_SCORE).otherwise(0.0)
-    return F.when(kind.check(found), score).otherwise(0.0)
+    return F.when(kind.check(found[i]), score).otherwise(0.0)
 
 
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
@@ -125,7 +142,7 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
         ends = running_totals(F.zip_with(found, F.slice(parts, 1, F.size(found)), lambda x, part: F.length(x) + F.length(part)))
         whole = let(ends, lambda end: F.transform(found, lambda x, i: F.struct(
             (end[i] - F.length(x)).cast("long").alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
-            end[i].cast("long").alias("end"), _score(kind, x, parts[i], parts[i + 1]).alias("score"),
+            end[i].cast("long").alias("end"), _score(kind, found, parts, i).alias("score"),
         )))
         return F.filter(whole, lambda span: span["score"] >= MIN_SCORE)
 
@@ -147,7 +164,7 @@ def _without(text: Column, kind: Kind) -> Column:
     def replaced(found: Column, parts: Column) -> Column:
         name = F.lit(f"<{kind.name.upper()}>")
         kept = F.transform(found, lambda x, i: F.concat(
-            parts[i], F.when(_score(kind, x, parts[i], parts[i + 1]) >= MIN_SCORE, name).otherwise(x)
+            parts[i], F.when(_score(kind, found, parts, i) >= MIN_SCORE, name).otherwise(x)
         ))
         return F.concat(F.array_join(kept, ""), F.element_at(parts, -1))
 

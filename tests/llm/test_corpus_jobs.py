@@ -145,6 +145,16 @@ def test_account_numbers_end_before_the_next_word(spark):
     assert _found(spark, texts, "iban") == [[spaced], [plain], [spaced], [plain, "GB82 WEST 1234 5698 7654 32"], []]
 
 
+def test_phones_in_a_row_and_secrets_in_capitals(spark):
+    # Made-up numbers and a made-up token.
+    texts = ["Tel 0171 2345678 0172 3456789", "0171 2345678 0172 3456789 0173 4567890 (mobile)", "phone 212 555 0123 212 555 0124"]
+    assert _found(spark, texts, "local_phone") == [
+        ["0171 2345678", "0172 3456789"], ["0171 2345678", "0172 3456789", "0173 4567890"], ["212 555 0123", "212 555 0124"]
+    ]
+    token = "0123456789ABCDEF" * 2
+    assert _found(spark, [f'TOKEN = "{token}"', token], "secret") == [[token], []]
+
+
 def test_many_matches_keep_their_places(spark):
     text = " ".join(f"é{i} m{i}@example.org" for i in range(700))
     row = pii.find_personal_data(B.documents(spark, [text])).first()
