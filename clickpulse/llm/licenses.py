@@ -5,7 +5,8 @@ it stands in the templates.  A hit at document word p and template word t votes
 for the diagonal p - t, so a whole quotation collects all its votes on one
 diagonal, and one with words added or left out on a few neighbouring ones.
 Neighbouring diagonals are merged, and a span counts when enough of its
-template's pairs are there, close together.
+template's pairs are there, close together, and among them the words that tell
+the template from similar ones.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """``exact`` templates must stand word for word; others may differ in a few words."""
+    """``exact`` templates must stand word for word; others may differ in a few words, but not in the ``telling`` ones."""
 
     label: str
     words: str
     exact: bool = True
+    telling: str = ""
 
 
 PHRASES = (
@@ -36,13 +38,13 @@ PHRASES = (
 )
 # Versions of the licenses above, and the first words of widely used notices.
 NOTICES = (
-    Template("apache-2.0", "apache license version 2 0", exact=False),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", exact=False),
+    Template("apache-2.0", "apache license version 2 0", exact=False, telling="apache 2"),
+    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", exact=False, telling="source binary or modification"),
     Template("cc-by-nc", "cc by nc"),
     Template("cc-by-sa", "cc by sa"),
-    Template("gpl-3.0", "gnu general public license version 3", exact=False),
-    Template("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software", exact=False),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license", exact=False),
+    Template("gpl-3.0", "gnu general public license version 3", exact=False, telling="gnu 3"),
+    Template("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software", exact=False, telling="person this software"),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license", exact=False, telling="mozilla"),
 )
 MIN_SHARE = 0.75
 MAX_SHIFT = 3
@@ -68,13 +70,14 @@ def find_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, noti
     """
     spark, templates = docs.sparkSession, [(*phrases, *notices), len(phrases)]
     rows = [
-        (number, t.label, number < templates[1], t.exact, at, pair[0], pair[1], len(words) - 1)
+        (number, t.label, number < templates[1], t.exact, at, pair[0], pair[1], len(words) - 1,
+         sum(1 << i for i, word in enumerate(telling) if word in pair), (1 << len(telling)) - 1)
         for number, t in enumerate(templates[0])
-        for words in [t.words.split()]
+        for words, telling in [(t.words.split(), t.telling.split())]
         for at, pair in enumerate(zip(words, words[1:], strict=False))
     ]
     places = spark.createDataFrame(
-        rows, "template int, label string, phrase boolean, exact boolean, at int, t_word string, t_next string, pairs int"
+        rows, "template int, label string, phrase boolean, exact boolean, at int, t_word string, t_next string, pairs int, told int, telling int"
     ).withColumn("t_hash", F.xxhash64("t_word", "t_next"))
 
     words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", plain_words(F.col("text")).alias("words"))
@@ -89,8 +92,8 @@ def find_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, noti
     )
     # The templates are a few hundred rows.  A text's last word, which has no pair, keeps its row.
     hits = pairs.join(F.broadcast(places), same, "left").where("template is not null or next is null").repartition("row")
-    diagonals = hits.groupBy("row", "doc_id", "template", "label", "phrase", "exact", "pairs", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last")
+    diagonals = hits.groupBy("row", "doc_id", "template", "label", "phrase", "exact", "pairs", "telling", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
+        F.count("*").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"), F.bit_or("told").alias("told")
     )
     by_place = Window.partitionBy("row", "template").orderBy("first", "diagonal")
     apart = (
@@ -101,12 +104,13 @@ def find_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, noti
     merged = (
         diagonals.withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("begins").over(by_place))
-        .groupBy("row", "doc_id", "template", "label", "phrase", "exact", "pairs", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"), F.min("diagonal").alias("diagonal"))
+        .groupBy("row", "doc_id", "template", "label", "phrase", "exact", "pairs", "telling", "span")
+        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"), F.min("diagonal").alias("diagonal"),
+             F.bit_or("told").alias("told"))
     )
     share = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
     near = F.col("last") - F.col("first") < F.col("pairs") + MAX_SHIFT
-    counts = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise((share >= MIN_SHARE) & near)
+    counts = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise((share >= MIN_SHARE) & near & (F.col("told") == F.col("telling")))
     found = F.struct("label", "phrase", F.when(F.col("exact"), F.col("diagonal")).otherwise(F.col("first")).cast("long").alias("start"), share.alias("score"))
     return merged.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),

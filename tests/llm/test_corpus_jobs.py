@@ -180,6 +180,17 @@ def test_licenses(spark):
     assert [x.label for x in found] == ["bsd"] and 0.75 <= found[0].score < 1
 
 
+def test_notices_need_their_telling_words(spark):
+    texts = [
+        "GNU General Public License version 2", "subject to the terms of the GNU General Public License",
+        "GNU Affero General Public License version 3", "Mozilla Public License version 2.0",
+        "GNU General Public License, version 3", "subject to the terms of the Mozilla Public License", "Apache License, Version 2.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software",
+    ]
+    rows = licenses.find_licenses(B.documents(spark, texts)).distinct().orderBy("doc_id").collect()
+    assert [[x.label for x in r.licenses if not x.phrase] for r in rows] == [[], [], [], [], ["gpl-3.0"], ["mpl-2.0"], ["apache-2.0"], []]
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rows = spark.createDataFrame([(i // 2, i % 7 * 10, "x") for i in range(2000)] + [(None, None, "y")], "id long, bytes long, slot string")
     placed = sorted(sharding.balanced_shards(rows.repartition(5), "bytes", ["id"], 16).collect(), key=lambda r: (r.shard, r.slot))
