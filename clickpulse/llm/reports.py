@@ -1,4 +1,4 @@
-"""Training-data jobs over a folder of tables: each returns one row for each document."""
+"""Training-data jobs over a folder of tables: most return one row for each document."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm import bpe, token_files
 from clickpulse.llm.decontamination import contaminated, find_benchmark_text
+from clickpulse.llm.lexical_search import rank_documents
 from clickpulse.llm.licenses import find_licenses
 from clickpulse.llm.logistic import fold
 from clickpulse.llm.pii import BASE_KINDS, find_personal_data
 from clickpulse.llm.quality_classifier import score_quality
 from clickpulse.llm.quality_rules import BASE_RULES, passes, with_measures
+from clickpulse.llm.sentence_pieces import encode_pieces, model_file
 from clickpulse.llm.sharding import balanced_shards
 from clickpulse.llm.simhash import near_duplicates
 from clickpulse.llm.toxicity import score_toxicity
@@ -131,3 +133,17 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(_documents(spark, tables_dir, "doc_id", "text")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item's words best."""
+    return rank_documents(_documents(spark, tables_dir, "doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and digests of every document's sentence pieces and of the text they decode to."""
+    pieces = encode_pieces(_documents(spark, tables_dir, "doc_id", "text"), model_file())
+    return pieces.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
