@@ -11,10 +11,10 @@ import duckdb
 TABLES = ("weblog_lines", "kafka_records", "page_events", "events", "documents")
 
 
-def duck(tables_dir: str, sql: str) -> list[tuple]:
+def duck(tables_dir: str, sql: str, tables: tuple[str, ...] = TABLES) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in tables:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
