@@ -38,8 +38,10 @@ def latest_per_key(log: DataFrame, keys: tuple[str, ...], order: str = "batch_id
     return latest.select(*keys, "_latest.*")
 
 
-def define_latest_view(spark: SparkSession, view: str, log_dir: str, keys: tuple[str, ...], columns: list[str]) -> None:
-    """Define ``view`` as the newest row of each key in a change log.
+def define_latest_view(
+    spark: SparkSession, view: str, log_dir: str, keys: tuple[str, ...], columns: list[str], condition: str = "true"
+) -> None:
+    """Define ``view`` as the newest row of each key in a change log, if it meets ``condition``.
 
     The view is stored as SQL over the log folder, so every query against it
     lists the folder afresh and sees the batches committed so far; it is
@@ -51,8 +53,10 @@ def define_latest_view(spark: SparkSession, view: str, log_dir: str, keys: tuple
     location = log_dir.replace("`", "``")
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW `{view}` AS
-        SELECT {key_list}, latest.* FROM (
-            SELECT {key_list}, max_by(struct({quoted}), batch_id) AS latest
-            FROM parquet.`{location}` GROUP BY {key_list}
-        )"""
+        SELECT * FROM (
+            SELECT {key_list}, latest.* FROM (
+                SELECT {key_list}, max_by(struct({quoted}), batch_id) AS latest
+                FROM parquet.`{location}` GROUP BY {key_list}
+            )
+        ) WHERE {condition}"""
     )
