@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +21,16 @@ def write_batch(rows: DataFrame, log_dir: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={int(batch_id)}"))
 
 
-def read_log(spark: SparkSession, log_dir: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(log_dir)
+def read_log(spark: SparkSession, log_dir: str, schema: str | None = None) -> DataFrame:
+    """All rows of a log.  If its ``schema`` is given, a log without batches has no rows."""
+    if schema is None:
+        return spark.read.parquet(log_dir)
+    try:
+        return spark.read.schema(schema).parquet(log_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def latest_per_key(log: DataFrame, keys: tuple[str, ...], order: str = "batch_id") -> DataFrame:

@@ -23,6 +23,7 @@ from clickpulse.operators import logs as L
 from clickpulse.operators.microbatch import batch_counts, with_batch_time
 from clickpulse.streaming import changelog as CL
 from clickpulse.streaming import state_partitions
+from clickpulse.streaming.handover import continued_counts
 
 KEY = M.KEY_COLUMNS
 
@@ -155,11 +156,16 @@ def start_running_totals(
     available_now: bool = False,
     preview_rows: int = 10,
     partitions: int | None = None,
+    initial_dir: str | None = None,
 ) -> StreamingQuery:
-    """Never-expiring hourly totals, republished as ``view`` after every batch."""
+    """Never-expiring hourly totals, republished as ``view`` after every batch.
+
+    With ``initial_dir`` they begin with the totals stored there (see ``handover``); a restart needs it again.
+    """
     activity = L.parse_lines(lines, keep=("slot",))
+    counts = continued_counts(activity, initial_dir) if initial_dir else running_counts(activity)
     return start_changes_query(
-        running_counts(activity), spark, checkpoint_dir, log_dir, view, trigger_seconds, available_now, preview_rows,
+        counts, spark, checkpoint_dir, log_dir, view, trigger_seconds, available_now, preview_rows,
         partitions=partitions,
     )
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.plans import replay, weblog_reports
 from clickpulse.sources.landing import read_landing_numbered
-from clickpulse.streaming import expiry, main_job, totals, watermark, words
+from clickpulse.streaming import expiry, live_state, main_job, totals, watermark, words
+from clickpulse.streaming.compaction import newest_compaction
 from clickpulse.streaming.sources import landing_stream, record_stream
 from tests.builders import arrival, landing_folder, line, lines_table, records_table
 from tests.compare import as_multiset, spark_rows
@@ -100,6 +101,57 @@ def test_main_job_equals_replay(spark, scratch_dir):
             _same(activity.drop("under_exposed"), replay.published_activity_snapshots(spark, tables, timeout_seconds=timeout))
             # Small groups: the sketch is exact, so the estimates equal the replay's.
             _same(spark.table("liveVisitors"), replay.published_visitor_snapshots(spark, tables, timeout_seconds=timeout))
+            _same(main_job.published(spark, log, timeout), main_job.live(spark, log, timeout))
+
+
+def test_compaction_changes_no_answer(spark, scratch_dir):
+    files = _files()
+    tables, names = lines_table(spark, files), sorted(files, key=lambda n: files[n][0])
+    ck, log, folder = (os.path.join(scratch_dir, x) for x in ("ck", "log", "in"))
+
+    def run(more, every):
+        landing_folder({n: files[n] for n in more}, folder)
+        _run(main_job.start_main_job(
+            spark, landing_stream(spark, folder, 1), ck, log, 34, available_now=True, preview_rows=0, compact_every=every
+        ))
+
+    def answers():
+        return [as_multiset(spark_rows(x)) for x in (
+            main_job.published(spark, log, 34), main_job.read_slots(spark, log).withColumn("sketch", F.hll_sketch_estimate("sketch"))
+        )]
+
+    run(names[:4], None)
+    before = answers()
+    main_job.compact_log(spark, log)
+    assert newest_compaction(spark, log)[0] == 2
+    assert answers() == before
+    # A compaction that broke off left rows, but isn't in the list.
+    spark.read.parquet(f"{log}/batch_id=0").write.parquet(f"{log}/_compacted/upto-3-broken")
+    assert answers() == before
+    run(names[4:], 3)
+    assert newest_compaction(spark, log)[0] == 5
+    assert len(spark.read.parquet(newest_compaction(spark, log)[1]).inputFiles()) <= 8
+    after = answers()
+    main_job.compact_log(spark, log, 5)
+    assert answers() == after
+    _same(main_job.published(spark, log, 34).drop("under_exposed", "unique_visitors"),
+          replay.published_activity_snapshots(spark, tables, timeout_seconds=34))
+    counts = main_job.read_slots(spark, log).agg(F.sum("line_count")).first()[0]
+    assert counts == weblog_reports.parse_activity(spark, tables).count()
+
+
+def test_live_table_holds_live_keys_only_and_repeats_change_nothing(spark, scratch_dir):
+    # Made-up activity: a new product in each slot, under a timeout of two slots.
+    files = {f"p/{i}": (arrival(i), [line(1000, product=f"P{i}", visitor="")]) for i in range(0, 2000, 250)}
+    ck, log = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "log")
+    _run(main_job.start_main_job(spark, landing_stream(spark, landing_folder(files), 1), ck, log, 20, available_now=True, preview_rows=0))
+    states = main_job.live_dir(log)
+    sizes = [live_state.read_version(spark, states, i).count() for i in range(len(files))]
+    assert max(sizes) == 2 and sizes[-1] == 2  # the lateness of an hour covers 360 slots
+    rows = spark.read.schema(main_job.LOG_SCHEMA).parquet(f"{log}/batch_id=7")
+    before = spark_rows(live_state.read_version(spark, states))
+    live_state.write_version(rows, lambda: rows.limit(0), states, 7, 20)
+    assert as_multiset(spark_rows(live_state.read_version(spark, states))) == as_multiset(before)
 
 
 def test_stored_report_and_later_files_make_one_report(spark, scratch_dir):
