@@ -29,6 +29,8 @@ def running_totals(numbers: Column) -> Column:
         before = lambda i: total(F.transform(F.slice(blocks, 1, i), lambda b: F.element_at(b, -1)))
         return F.flatten(F.transform(blocks, lambda block, i: let(before(i), lambda n: F.transform(block, lambda x: x + n))))
 
-    starts = F.when(F.size(numbers) > 0, F.sequence(F.lit(1), F.size(numbers), F.lit(_BLOCK)))
-    blocks = F.transform(starts, lambda start: within(F.slice(numbers, start, _BLOCK)))
-    return F.coalesce(let(blocks, joined), F.array().cast("array<bigint>"))
+    def summed(known: Column) -> Column:
+        starts = F.when(F.size(known) > 0, F.sequence(F.lit(1), F.size(known), F.lit(_BLOCK)))
+        return let(F.transform(starts, lambda start: let(F.slice(known, start, _BLOCK), within)), joined)
+
+    return F.coalesce(let(numbers, summed), F.array().cast("array<bigint>"))

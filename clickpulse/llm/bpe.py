@@ -4,11 +4,13 @@ A text is encoded exactly as the ``tokenizers`` library encodes it.  Short
 texts are encoded as they are.  A longer one is cut in halves until the pieces
 are short; the pieces are encoded independently and then joined as a tree.  A
 cut may fall inside a word, so at every join the text around it is encoded
-again, in a window that grows until the encodings of its two sides are exactly
-the end of the left half and the start of the right half.
+again, in a window that grows until it agrees with both halves on some tokens
+before and after the cut.  An encoding is right if all its neighbouring tokens
+are, so the halves can be kept up to the tokens on which they agree.
 
-The vocabulary must drop white space and never build a token across it, as
-vocabularies with word-end marks do; others are refused when they are loaded.
+The vocabulary must drop white space and case, and never build a token across
+white space, as vocabularies with word-end marks do; others are refused when they
+are loaded.
 """
 
 from __future__ import annotations
@@ -17,19 +19,22 @@ import functools
 import os
 import re
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, LongType, StringType, StructField, StructType
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 LEAF_CHARS = 16_384
 CACHED_WORDS = 1_000_000
 CACHED_WORD_CHARS = 64
-_SPACE = re.compile("[ \n]")
+# A join tries this many characters on either side first, and asks for so many equal tokens in a row.
+_REACH = 32
+_AGREED = 4
 # A stop or comma after a letter is a token of its own, unless more signs follow it.
 _WORD_STOP = re.compile("(?<=[a-zß-öø-ÿ])[.,](?= )")
 # Texts and new words are encoded in groups, which bounds the memory that a batch needs.
@@ -61,6 +66,8 @@ class TextEncoder:
         self._break = np.frombuffer(self._library([_BREAK])[0], ID_TYPE)
         if len(self._break) != 1 or self._library(["a\n b"]) != [b"".join(self._library(["a", "b"]))]:
             raise ValueError(f"{path} keeps white space, so its texts can't be joined at it")
+        if self._library(list(ascii_uppercase + "ÄÉ")) != self._library(list(ascii_lowercase + "äé")):
+            raise ValueError(f"{path} tells capitals from small letters, which are encoded alike here")
 
     def _new_words(self, words: list[str]) -> dict[str, bytes]:
         """Encodings of words without spaces, many in one text with a sign between that none of them has."""
@@ -119,15 +126,22 @@ class TextEncoder:
 
     def _join(self, text: str, cut: int, left: bytes, right: bytes) -> bytes:
         """The encoding of ``text`` from those of its parts before and after ``cut``."""
-        reach = 32
-        while reach < len(text):
-            start = max(text.rfind(" ", 0, max(0, cut - reach)), text.rfind("\n", 0, max(0, cut - reach)), 0)
-            after = _SPACE.search(text, min(len(text), cut + reach))
-            end = after.start() if after else len(text)
-            before, behind, whole = self._library([text[start:cut], text[cut:end], text[start:end]])
-            if left.endswith(before) and right.startswith(behind):
-                return left[: len(left) - len(before)] + whole + right[len(behind):]
-            reach *= 4
+        before_cut, after_cut = np.frombuffer(left, ID_TYPE), np.frombuffer(right, ID_TYPE)
+        reach = _REACH
+        while reach < max(cut, len(text) - cut):
+            start, end = max(0, cut - reach), min(len(text), cut + reach)
+            whole, before, behind = map(_tokens, self.tokenizer.encode_batch(
+                [text[start:end], text[start:cut], text[cut:end]], add_special_tokens=False
+            ))
+            behind[:, 1:] += cut - start
+            # What is no longer part of a half's own encoding was cut off by the window.
+            kept = _equal_start(before[::-1, 0], before_cut[::-1])
+            first = (0, 0) if not start else _agreement(before, whole, len(before) - kept, len(before))
+            last = (len(behind), len(whole)) if end == len(text) else _agreement(behind, whole, 0, _equal_start(behind[:, 0], after_cut))
+            if first and last and first[1] <= last[1]:
+                middle = whole[first[1] : last[1], 0].astype(ID_TYPE)
+                return left[: len(left) - ID_TYPE.itemsize * (len(before) - first[0])] + middle.tobytes() + right[ID_TYPE.itemsize * last[0] :]
+            reach *= 2
         return self._library([text])[0]
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -160,6 +174,29 @@ class TextEncoder:
         return out + self.tokenizer.decode_batch(group, skip_special_tokens=False)
 
 
+def _tokens(found: Encoding) -> np.ndarray:
+    """Rows of id, start and end."""
+    return np.column_stack([np.array(found.ids, np.int64), np.array(found.offsets, np.int64).reshape(-1, 2)])
+
+
+def _equal_start(some: np.ndarray, others: np.ndarray) -> int:
+    """How many values at the start are equal."""
+    n = min(len(some), len(others))
+    differ = np.flatnonzero(some[:n] != others[:n])
+    return int(differ[0]) if len(differ) else n
+
+
+def _agreement(part: np.ndarray, whole: np.ndarray, low: int, high: int) -> tuple[int, int] | None:
+    """Places in ``part``, from ``low`` to ``high``, and in ``whole`` with the same tokens in a row around them."""
+    there = {tuple(token): i for i, token in enumerate(whole.tolist())}
+    places = [there.get(tuple(token), -1) for token in part[low:high].tolist()]
+    for i in range(len(places) - _AGREED + 1):
+        if places[i] >= 0 and places[i : i + _AGREED] == list(range(places[i], places[i] + _AGREED)):
+            middle = _AGREED // 2
+            return low + i + middle, places[i] + middle
+    return None
+
+
 @functools.lru_cache(maxsize=2)
 def text_encoder(path: str, leaf_chars: int = LEAF_CHARS) -> TextEncoder:
     """One encoder for each vocabulary and Python process."""

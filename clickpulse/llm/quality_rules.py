@@ -20,13 +20,13 @@ _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _NOT_SYMBOLS = "[^#*$%&|<>]+"
 REPEAT_WINDOW = 3
 
-# Very common words of English, German, French and Spanish.
-STOP_WORDS = (
-    "a and are as at be by for from in is it of on or that the this to was with "
-    "auf das dem den der des die ein eine für ist mit nicht sich und von zu "
-    "au dans de des du en est et la le les par pas pour que qui sur un une "
-    "como con de del el en es la las los no para por que se su un una y"
-).split()
+# Very common words, by language.
+STOP_WORDS = {
+    "en": "a and are as at be by for from in is it of on or that the this to was with",
+    "de": "auf das dem den der des die ein eine für ist mit nicht sich und von zu",
+    "fr": "au dans de des du en est et la le les par pas pour que qui sur un une",
+    "es": "como con de del el en es la las los no para por que se su un una y",
+}
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,13 @@ def with_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with one struct column ``measures``; an input column of that name is replaced.
 
     A null text has no words.  Shares of a text without words or lines are 0.
+    The share of stop words is null unless the column ``lang`` names a language
+    whose stop words are known, as in ``en`` or ``en-GB``.
     """
     text = F.coalesce(docs["text"], F.lit(""))
+    lang = docs["lang"] if "lang" in docs.columns else F.lit(None).cast("string")
+    known = F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0)).isin([*STOP_WORDS])
+    stop_words = sorted(set(" ".join(STOP_WORDS.values()).split()))
 
     def counts(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(_NOT_SPACE)))
@@ -82,7 +87,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
             F.length(F.regexp_replace(text, _NOT_SYMBOLS, "")).alias("n_symbols"),
             let(lines, lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).alias("again"))).alias("lines"),
             _repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))).alias("n_stop_words"),
+            F.size(F.filter(words, lambda word: word.isin(stop_words))).alias("n_stop_words"),
         )
 
     found = let(F.array_remove(F.split(text, _SPACES), ""), counts)
@@ -92,7 +97,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
         x["lines"]["again"].cast("long").alias("n_dup_lines"),
         ratio(x["word_chars"], x["n_words"]).alias("mean_word_chars"),
         ratio(x["n_symbols"], x["n_words"]).alias("symbols_per_word"),
-        ratio(x["n_stop_words"], x["n_words"]).alias("stop_word_share"),
+        F.when(known, ratio(x["n_stop_words"], x["n_words"])).alias("stop_word_share"),
         ratio(x["lines"]["again"], x["lines"]["all"]).alias("repeated_line_share"),
         ratio(x["n_repeat_words"], x["n_words"]).alias("repeated_word_share"),
     ))
@@ -100,13 +105,12 @@ def with_measures(docs: DataFrame) -> DataFrame:
 
 
 def passes(measures: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The rules as one condition on a struct of measures."""
-    return reduce(
-        lambda done, rule: done & measures[rule.measure].between(rule.least, rule.most), rules, F.lit(True)
-    )
+    """The rules as one condition on a struct of measures.  A rule doesn't apply where its measure is null."""
+    met = lambda rule: F.coalesce(measures[rule.measure].between(rule.least, rule.most), F.lit(True))
+    return reduce(lambda done, rule: done & met(rule), rules, F.lit(True))
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass all rules, unchanged."""
-    rows = with_measures(docs.select(F.struct(*docs.columns).alias("row"), "text"))
+    rows = with_measures(docs.select(F.struct(*docs.columns).alias("row"), "text", *(c for c in docs.columns if c == "lang")))
     return rows.where(passes(F.col("measures"), rules)).select("row.*")

@@ -86,7 +86,7 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rule_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures behind the quality rules for each document, and whether it passes them."""
     measures = F.col("measures")
-    return with_measures(_documents(spark, tables_dir, "doc_id", "text")).select(
+    return with_measures(_documents(spark, tables_dir, "doc_id", "text", "lang")).select(
         "doc_id",
         *(f"measures.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         (~passes(measures, BASE_RULES)).alias("base_failed"),

@@ -52,7 +52,7 @@ def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """For each word, how many documents hold it: ``n`` of all, ``ordinary`` and ``toxic`` of those to learn from."""
     known = labels.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("label"))
     known = known.where((fold(F.col("label_id")) > 1) & F.col("label").isNotNull()).groupBy("label_id").agg(F.max("label").alias("label"))
-    known = _small(known)
+    known, docs = _small(known), docs.select("doc_id", "text")
     words = docs.join(known, docs["doc_id"] == known["label_id"], "left").select(F.explode(_words(docs["text"])).alias("word"), "label")
     return words.groupBy("word").agg(
         F.count("*").alias("n"), F.count_if(F.col("label") != 1).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bpe, components, decontamination, licenses, pii, quality_rules, sharding, simhash, token_files
+from clickpulse.llm import bpe, components, decontamination, licenses, pii, quality_classifier, quality_rules, sharding, simhash, token_files
 from clickpulse.llm.logistic import fold
 from clickpulse.llm.quality_classifier import score_quality
 from clickpulse.llm.toxicity import score_toxicity, word_counts
@@ -26,6 +26,22 @@ def test_tree_encoding_equals_the_library():
     assert encoder.encode(texts) == [_ids(encoder, x).tobytes() for x in texts]
 
 
+def test_texts_without_spaces_are_joined_from_small_windows(monkeypatch):
+    encoder, choose = bpe.TextEncoder(bpe.vocabulary_file(), leaf_chars=500), random.Random(7)
+    texts = ["".join(choose.choices(signs, k=20_000)) for signs in ("abcdefghijklmnopqrstuvwxyz", ["the", "é", "'s", "1", "中", "!", "<|endoftext|>"])]
+    texts += ["a" * 20_001, "abc" * 7_000]
+    want, sent = [_ids(encoder, x).tobytes() for x in texts], []
+    whole = encoder._library
+    monkeypatch.setattr(encoder, "_library", lambda parts: sent.extend(len(x) for x in parts if "\0" not in x) or whole(parts))
+    assert encoder.encode(texts) == want
+    assert max(sent) <= 1_000  # no text is encoded whole again
+
+
+def test_vocabularies_that_tell_capitals_are_refused():
+    with pytest.raises(ValueError, match="white space|capitals"):
+        bpe.TextEncoder(bpe.vocabulary_file(name="byte_bpe_50k.json"))
+
+
 def test_documents_encode_and_decode(spark):
     encoder = bpe.text_encoder(bpe.vocabulary_file())
     rows = bpe.encode_documents(B.documents(spark), bpe.vocabulary_file(), decode=True).collect()
@@ -119,6 +135,15 @@ def test_quality_measures(spark):
     assert [r.doc_id for r in kept.collect()] == [0]
 
 
+def test_stop_words_are_only_asked_of_languages_that_have_a_list(spark):
+    # Made-up texts without any known stop word.
+    texts = [" ".join(f"{x}{i}" for i in range(80)) for x in ("слово", "言葉", "sana")]
+    rows = [(i, x, lang) for i, (x, lang) in enumerate(zip([*texts, texts[2], texts[2]], ["ru", "ja", None, "en-GB", "fi"], strict=True))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality_rules.keep_good(docs).collect()) == [0, 1, 2, 4]
+    assert quality_rules.keep_good(docs.drop("lang")).count() == 5
+
+
 def test_personal_data(spark):
     rows = pii.find_personal_data(B.documents(spark)).collect()
     assert len(rows) == len(B.TEXTS) + 1
@@ -207,7 +232,7 @@ def test_scores_find_held_out_documents(spark, score, label, bad):
     choose = random.Random(4)
     vocabulary = [f"w{i}" for i in range(300)]
     texts = [" ".join(choose.choices(vocabulary, k=60) + [bad] * (6 * (i % 5 == 0))) for i in range(1500)] + [None, ""]
-    docs = B.documents(spark, texts)
+    docs = B.documents(spark, texts).withColumn("label", F.lit("other"))
     marked = (F.col("doc_id") % 5 == 0) == F.lit(label == "toxic")
     labels = docs.select("doc_id", marked.cast("int").alias(label)).distinct()
     rows = score(docs, labels).join(labels, "doc_id").where(fold(F.col("doc_id")) == 0).collect()
@@ -216,6 +241,25 @@ def test_scores_find_held_out_documents(spark, score, label, bad):
     assert score(docs, labels.limit(0)).count() == len(texts) + 1
 
 
+def test_all_documents_teach_as_in_plain_python(spark):
+    choose = np.random.default_rng(9)
+    rows = choose.normal(size=(500, sum(quality_classifier.WIDTHS))).astype("<f2")
+    features = spark.createDataFrame([(x.tobytes(),) for x in rows], "views binary").repartition(3)
+    teachers, pupils = ([choose.normal(size=n + 1) / 4 for n in quality_classifier.WIDTHS] for _ in range(2))
+    found = quality_classifier._taught_by_all(features, teachers, pupils)
+    chance = lambda x, w: 1 / (1 + np.exp(-(w[0] + float(np.dot(x, w[1:])))))
+    want = [np.zeros(n + 2) for n in quality_classifier.WIDTHS]
+    for row in rows.astype(float):
+        views = row[: quality_classifier.WIDTHS[0]], row[quality_classifier.WIDTHS[0] :]
+        for i in (0, 1):
+            given = chance(views[1 - i], teachers[1 - i])
+            if given > 0.98 or given < 0.02:
+                error = (given > 0.5) - chance(views[i], pupils[i])
+                want[i] += np.concatenate(([1, error], error * views[i]))
+    assert want[0][0] > 10 and want[1][0] > 10
+    assert all(np.allclose(a, b) for a, b in zip(found, want, strict=True))
+
+
 def test_toxicity_knows_rare_forms_by_their_pieces(spark):
     # Made-up prose; every fifth document holds two forms of a made-up insult, each form in a few documents only.
     choose = random.Random(6)
