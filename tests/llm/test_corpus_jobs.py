@@ -33,7 +33,7 @@ def test_texts_without_spaces_are_joined_from_small_windows(monkeypatch):
     whole = encoder._library
     monkeypatch.setattr(encoder, "_library", lambda parts: sent.extend(len(x) for x in parts if "\0" not in x) or whole(parts))
     assert encoder.encode(texts) == want
-    assert max(sent) <= 1_000  # no text is encoded whole again
+    assert max(sent, default=0) <= 1_000  # no text is encoded whole again
     # Where one sign is repeated, windows only agree with the halves once they hold all of them.
     assert encoder.encode(["a" * 20_001, "abc" * 7_000]) == [_ids(encoder, x).tobytes() for x in ("a" * 20_001, "abc" * 7_000)]
 
