@@ -63,12 +63,26 @@ def purchase_funnel(activity: DataFrame) -> DataFrame:
         & (F.col("visitor") == F.col("cart_visitor"))
         & (F.col("cart") >= F.col("first_view"))
     )
-    steps = seen.join(carts.distinct(), follows, "left").groupBy(*pair, "first_view", "last_purchase").agg(
-        F.min("cart").alias("first_cart")
-    )
+    # An inner join can split a pair with very many cart times; a left join couldn't.
+    first_carts = carts.distinct().join(seen, follows).groupBy(*pair).agg(F.min("cart").alias("first_cart"))
+    steps = seen.join(first_carts, pair, "left")
     return steps.groupBy("product").agg(
         F.count("first_view").alias("viewers"),
         F.count("first_cart").alias("carters"),
         F.count_if(F.col("last_purchase") >= F.col("first_cart")).alias("buyers"),
         F.count("last_purchase").alias("all_buyers"),
     )
+
+
+def return_delays(sessions: DataFrame) -> DataFrame:
+    """Per visitor, the number of sessions and the least, median and greatest time between one and the next."""
+    in_order = Window.partitionBy("visitor").orderBy("session_start")
+    delay = F.col("session_start").cast(_WIDE) - F.lag("session_end").over(in_order).cast(_WIDE)
+    delays = sessions.select("visitor", delay.cast(_WIDE).alias("delay"))
+    place = F.row_number().over(Window.partitionBy("visitor").orderBy(F.col("delay").asc_nulls_last()))
+    n = F.count("delay").over(Window.partitionBy("visitor"))
+    placed = delays.withColumn("median", F.when(place == floor_div(n + 1, 2), F.col("delay")))
+    return placed.groupBy("visitor").agg(
+        F.count(F.lit(1)).alias("sessions"), F.min("delay").alias("min_delay_ms"),
+        F.max("median").alias("median_delay_ms"), F.max("delay").alias("max_delay_ms"),
+    )

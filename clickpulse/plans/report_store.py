@@ -68,7 +68,7 @@ def load_files(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
     activity = L.parse_lines(rows, fields=("action", "visitor", "product"))
     load = f"load={uuid.uuid4().hex}"
     totals = activity.groupBy(*KEY_COLUMNS, "visitor").agg(*action_count_aggs())
-    totals.repartitionByRange(*KEY_COLUMNS).write.partitionBy("timestamp_hour").parquet(f"{store_dir}/rows/{load}")
+    totals.repartitionByRange("timestamp_hour", "product").write.partitionBy("timestamp_hour").parquet(f"{store_dir}/rows/{load}")
     L.reject_lines(rows, keep=("file_name", "line_no")).write.parquet(f"{store_dir}/rejected/{load}")
     files.write.parquet(f"{store_dir}/files/{load}")
 

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.functions.metrics import COUNT_COLUMNS, KEY_COLUMNS
 from clickpulse.operators import activity as A
 from clickpulse.operators import logs as L
+from clickpulse.operators import purchases as P
 from clickpulse.operators import visits as V
 from clickpulse.operators.ingest import file_summary, late_lines
 from clickpulse.plans.report_store import load_files, read_store
+from clickpulse.plans.visitor_store import load_visitors, visitor_periods
 from clickpulse.sources.landing import read_landing_lines
 from clickpulse.sources.parquet_store import append_hourly_report, read_hourly_report
 from clickpulse.sources.tables import read_table
@@ -166,6 +168,29 @@ def product_purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.purchase_funnel(_activity(spark, tables_dir, "action", "visitor", "product", with_ms=True))
 
 
+def visitor_return_delay(spark: SparkSession, tables_dir: str, timeout_ms: int = 7_200_000) -> DataFrame:
+    """Per visitor, how long they stay away between sessions."""
+    return V.return_delays(visitor_sessions(spark, tables_dir, timeout_ms))
+
+
+def purchases_by_referrer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases per product and the outside referrer through which the buyer last came to the site."""
+    return P.purchases_by_referrer(_activity(spark, tables_dir, "referrer", "action", "visitor", "product", with_ms=True))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that the same visitors bought."""
+    return P.products_bought_together(_activity(spark, tables_dir, "action", "visitor", "product"))
+
+
+def exact_visitor_periods(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Exact distinct visitors per product and day, per product, per day and overall, from stored visitor sets."""
+    checkpoint_root(spark)
+    target = store_dir or fresh_dir(spark, "visitor-sets")
+    load_visitors(spark, _lines(spark, tables_dir), target)
+    return visitor_periods(spark, target)
+
+
 def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, parsed lines, refusals by reason and the event-hour range."""
     return file_summary(_lines(spark, tables_dir))

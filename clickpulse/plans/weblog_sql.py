@@ -192,3 +192,39 @@ STORE_LOAD_SQL = _ACTIVITY_CTE + f"""
 SELECT product, timestamp_hour, {_COUNTS}, count(DISTINCT visitor) AS unique_visitors
 FROM activity WHERE file_name IN (SELECT file_name FROM loaded) GROUP BY product, timestamp_hour
 """
+
+# The middle delay is the least one that half of the delays don't exceed.
+RETURN_DELAY_SQL = VISITOR_SESSIONS_SQL.replace("SELECT visitor, min(ms)", ", sessions AS (SELECT visitor, min(ms)") + """
+), delays AS (
+    SELECT visitor, CAST(session_start AS HUGEINT) - lag(session_end) OVER (PARTITION BY visitor ORDER BY session_start) AS delay FROM sessions
+)
+SELECT visitor, count(*) AS sessions, CAST(min(delay) AS DECIMAL(20,0)) AS min_delay_ms,
+       CAST(list_sort(list(delay) FILTER (WHERE delay IS NOT NULL))[(count(delay) + 1) // 2] AS DECIMAL(20,0)) AS median_delay_ms,
+       CAST(max(delay) AS DECIMAL(20,0)) AS max_delay_ms
+FROM delays GROUP BY visitor
+"""
+
+# Lines with another referrer than 'Internal' are arrivals at the site.
+PURCHASES_BY_REFERRER_SQL = _ACTIVITY_CTE + """
+, arrivals AS (SELECT visitor, ms, min(referrer) AS referrer FROM activity WHERE referrer <> 'Internal' GROUP BY ALL)
+SELECT p.product, a.referrer, count(*) AS purchase_count, count(DISTINCT p.visitor) AS buyers
+FROM (SELECT * FROM activity WHERE action = 'purchase') p ASOF LEFT JOIN arrivals a ON p.visitor = a.visitor AND p.ms >= a.ms
+GROUP BY p.product, a.referrer
+"""
+
+BOUGHT_TOGETHER_SQL = _ACTIVITY_CTE + """
+, bought AS (SELECT DISTINCT visitor, product FROM activity WHERE action = 'purchase'),
+buyers AS (SELECT product, count(*) AS n FROM bought GROUP BY product),
+pairs AS (
+    SELECT a.product AS product_a, b.product AS product_b, count(*) AS buyers_both
+    FROM bought a JOIN bought b ON a.visitor = b.visitor AND a.product < b.product GROUP BY ALL
+)
+SELECT product_a, product_b, buyers_both, a.n AS buyers_a, b.n AS buyers_b
+FROM pairs JOIN buyers a ON a.product = product_a JOIN buyers b ON b.product = product_b
+"""
+
+VISITOR_PERIODS_SQL = _ACTIVITY_CTE + """
+SELECT product, epoch_day, count(DISTINCT visitor) AS unique_visitors
+FROM (SELECT product, visitor, CAST(utc_date - DATE '1970-01-01' AS BIGINT) AS epoch_day FROM dated)
+GROUP BY GROUPING SETS ((product, epoch_day), (product), (epoch_day), ()) HAVING count(*) > 0
+"""
