@@ -22,6 +22,21 @@ def append_hourly_report(report: DataFrame, path: str) -> None:
     )
 
 
+def replace_hours(report: DataFrame, path: str) -> None:
+    """Write a report in place of what the store holds for the report's own hours; other hours stay.
+
+    So a load that is repeated, or that brings an hour up to date, leaves one version of each hour.
+    The report must not be read from the same store.
+    """
+    (
+        report.repartition("timestamp_hour")
+        .write.partitionBy("timestamp_hour")
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(path)
+    )
+
+
 def read_hourly_report(spark: SparkSession, path: str) -> DataFrame:
     """Read the store back with the declared schema (the hour stays BIGINT).
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.plans import replay, weblog_reports
 from clickpulse.sources.landing import read_landing_numbered
-from clickpulse.streaming import expiry, live_state, main_job, totals, watermark, words
+from clickpulse.streaming import expiry, live_state, main_job, sliding, totals, watermark, words
 from clickpulse.streaming.compaction import newest_compaction
 from clickpulse.streaming.sources import landing_stream, record_stream
 from tests.builders import arrival, landing_folder, line, lines_table, records_table
@@ -306,3 +306,17 @@ def test_watermark_ignores_wrong_clocks_and_triggers(spark, scratch_dir):
         ck, log = os.path.join(scratch_dir, f"ck{per_trigger}"), os.path.join(scratch_dir, f"log{per_trigger}")
         _run(watermark.start_watermarked_hourly(spark, landing_stream(spark, folder, per_trigger), ck, log, available_now=True))
         assert {(r.timestamp_hour, r.page_view_count) for r in watermark.hourly_totals(spark, log).collect()} == want
+
+
+def test_live_windows_equal_replay_and_closed_ones_leave_the_state(spark, scratch_dir):
+    files = _files()
+    ck, log, out = (os.path.join(scratch_dir, x) for x in ("ck", "log", "out"))
+    names = sorted(files, key=lambda n: files[n][0])
+    for n, last in ((4, 9), (6, 15)):
+        folder = landing_folder({name: files[name] for name in names[:n]}, os.path.join(scratch_dir, "in"))
+        _run(totals.start_running_totals(spark, landing_stream(spark, folder, 1), f"{ck}-totals", log, available_now=True, preview_rows=0))
+        _run(sliding.start_sliding_latest(spark, log, ck, out, delay_seconds=0, available_now=True, partitions=2))
+        found = sliding.windows(spark, out).where(F.col("window_end") <= F.lit(arrival(last + 1)))
+        _same(found, replay.sliding_latest_changes(spark, lines_table(spark, {name: files[name] for name in names[:n]})))
+    open_windows = spark.read.format("statestore").load(ck).select("key.window.end").distinct()
+    assert open_windows.where(F.col("end") <= F.lit(arrival(15))).count() == 0 < open_windows.count()
