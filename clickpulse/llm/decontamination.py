@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from clickpulse.llm.tokens import plain_words
 
 WINDOW_WORDS = 13
-MAX_BLOCK_BYTES = 32_000_000
+#: An index takes about a hundred times its text in memory.
+MAX_BLOCK_BYTES = 4_000_000
 MIN_HIT_PERCENT = 5
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
