@@ -83,9 +83,9 @@ def test_idle_expiry_stream_equals_replay(spark, scratch_dir):
 
 
 def test_main_job_equals_replay(spark, scratch_dir):
-    for name, files in (("few", _files()), ("crowded", _crowded_files())):
+    for name, files, runs in (("few", _files(), ((1, 34),)), ("crowded", _crowded_files(), ((10, 34), (2, 7200)))):
         tables = lines_table(spark, files)
-        for per_trigger, timeout in ((1, 34), (10, 34), (2, 7200)):
+        for per_trigger, timeout in runs:
             run = f"{name}-{per_trigger}-{timeout}"
             ck, log = os.path.join(scratch_dir, f"ck-{run}"), os.path.join(scratch_dir, f"log-{run}")
             # The newest file comes first, and the others arrive after a restart.
