@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.functions.calendar import batch_slot, slot_start
 from clickpulse.functions.metrics import COUNT_COLUMNS, KEY_COLUMNS, action_count_aggs, sum_count_aggs
 from clickpulse.operators import logs as L
 
@@ -21,7 +22,10 @@ CONTENT = ("lines_hash", "second_hash", "line_count")
 FILES_SCHEMA = (
     "file_name string, arrived_at timestamp, lines_hash bigint, second_hash bigint, line_count bigint, copy_of string, load string"
 )
-ROWS_SCHEMA = "product string, visitor string, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS) + ", load string, timestamp_hour bigint"
+ROWS_SCHEMA = (
+    "product string, visitor string, run_time timestamp, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
+    + ", load string, timestamp_hour bigint"
+)
 
 
 def stored_files(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -50,8 +54,11 @@ def _contents(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_files(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
-    """Add those files of ``lines`` to the store that it doesn't hold; a repeated run changes nothing."""
+def load_files(spark: SparkSession, lines: DataFrame, store_dir: str, interval_seconds: int = 3600) -> None:
+    """Add those files of ``lines`` to the store that it doesn't hold; a repeated run changes nothing.
+
+    ``run_time`` of a stored row is the end of the interval in which its file arrived.
+    """
     seen = stored_files(spark, store_dir)
     new = _contents(lines).join(seen, ["file_name", *CONTENT], "left_anti").checkpoint()
     if new.isEmpty():
@@ -65,17 +72,22 @@ def load_files(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
         .checkpoint()
     )
     rows = lines.join(files.where("copy_of is null").select("file_name"), "file_name", "left_semi")
-    activity = L.parse_lines(rows, fields=("action", "visitor", "product"))
+    activity = L.parse_lines(rows, keep=("arrived_at",), fields=("action", "visitor", "product"))
+    run_time = slot_start(batch_slot(F.col("arrived_at"), interval_seconds) + 1, interval_seconds).alias("run_time")
     load = f"load={uuid.uuid4().hex}"
-    totals = activity.groupBy(*KEY_COLUMNS, "visitor").agg(*action_count_aggs())
+    totals = activity.groupBy(*KEY_COLUMNS, "visitor", run_time).agg(*action_count_aggs())
     totals.repartitionByRange("timestamp_hour", "product").write.partitionBy("timestamp_hour").parquet(f"{store_dir}/rows/{load}")
     L.reject_lines(rows, keep=("file_name", "line_no")).write.parquet(f"{store_dir}/rejected/{load}")
     files.write.parquet(f"{store_dir}/files/{load}")
 
 
+def stored_rows(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Action counts per product, hour, visitor and run of all finished loads."""
+    finished = stored_files(spark, store_dir).select("load").distinct()
+    return spark.read.schema(ROWS_SCHEMA).parquet(f"{store_dir}/rows").join(finished, "load", "left_semi")
+
+
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """Action counts and exact distinct visitors per product and hour over all loaded files."""
-    finished = stored_files(spark, store_dir).select("load").distinct()
-    rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{store_dir}/rows").join(finished, "load", "left_semi")
-    per_visitor = rows.groupBy(*KEY_COLUMNS, "visitor").agg(*sum_count_aggs())
+    per_visitor = stored_rows(spark, store_dir).groupBy(*KEY_COLUMNS, "visitor").agg(*sum_count_aggs())
     return per_visitor.groupBy(*KEY_COLUMNS).agg(*sum_count_aggs(), F.count(F.lit(1)).alias("unique_visitors"))

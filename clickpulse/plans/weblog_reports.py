@@ -18,6 +18,7 @@ from clickpulse.operators import purchases as P
 from clickpulse.operators import visits as V
 from clickpulse.operators.ingest import file_summary, late_lines
 from clickpulse.plans.report_store import load_files, read_store
+from clickpulse.plans.restatements import restatements, update_report
 from clickpulse.plans.visitor_store import load_visitors, visitor_periods
 from clickpulse.sources.landing import read_landing_lines
 from clickpulse.sources.parquet_store import append_hourly_report, read_hourly_report
@@ -214,3 +215,13 @@ def landing_store_load(spark: SparkSession, tables_dir: str, store_dir: str | No
     target = store_dir or fresh_dir(spark, "hourly-store")
     load_files(spark, _lines(spark, tables_dir), target)
     return read_store(spark, target)
+
+
+def hourly_report_restatements(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, interval_seconds: int = 3600
+) -> DataFrame:
+    """Bring the published hourly report up to date with landed files, and list what each run has restated."""
+    checkpoint_root(spark)
+    target = store_dir or fresh_dir(spark, "published-report")
+    update_report(spark, _lines(spark, tables_dir), target, interval_seconds)
+    return restatements(spark, target)

@@ -193,6 +193,27 @@ SELECT product, timestamp_hour, {_COUNTS}, count(DISTINCT visitor) AS unique_vis
 FROM activity WHERE file_name IN (SELECT file_name FROM loaded) GROUP BY product, timestamp_hour
 """
 
+# Each run's report is counted anew from all files that arrived before the run.
+REPORT_RESTATEMENTS_SQL = STORE_LOAD_SQL.split("SELECT product, timestamp_hour,")[0] + f"""
+, arrived AS (
+    SELECT *, date_trunc('hour', arrived_at) + INTERVAL 1 HOUR AS run_time
+    FROM activity WHERE file_name IN (SELECT file_name FROM loaded)
+), figures AS (
+    SELECT r.run_time, a.product, a.timestamp_hour, {_COUNTS}, count(DISTINCT visitor) AS unique_visitors
+    FROM (SELECT DISTINCT run_time FROM arrived) r JOIN arrived a ON a.run_time <= r.run_time
+    GROUP BY ALL
+), compared AS (
+    SELECT *, lag(purchase_count) OVER w AS old_purchase_count, lag(add_to_cart_count) OVER w AS old_add_to_cart_count,
+           lag(page_view_count) OVER w AS old_page_view_count, lag(unique_visitors) OVER w AS old_unique_visitors
+    FROM figures WINDOW w AS (PARTITION BY product, timestamp_hour ORDER BY run_time)
+)
+SELECT run_time, product, timestamp_hour, purchase_count, add_to_cart_count, page_view_count, unique_visitors,
+       old_purchase_count, old_add_to_cart_count, old_page_view_count, old_unique_visitors
+FROM compared
+WHERE old_unique_visitors IS NOT NULL AND (purchase_count, add_to_cart_count, page_view_count, unique_visitors)
+   <> (old_purchase_count, old_add_to_cart_count, old_page_view_count, old_unique_visitors)
+"""
+
 # The middle delay is the least one that half of the delays don't exceed.
 RETURN_DELAY_SQL = VISITOR_SESSIONS_SQL.replace("SELECT visitor, min(ms)", ", sessions AS (SELECT visitor, min(ms)") + """
 ), delays AS (
