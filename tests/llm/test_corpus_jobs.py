@@ -217,6 +217,24 @@ def test_notices_need_their_telling_words(spark):
     assert [[x.label for x in r.licenses if not x.phrase] for r in rows] == [[], [], [], [], ["gpl-3.0"], ["mpl-2.0"], ["apache-2.0"], []]
 
 
+def test_license_texts(spark):
+    # Each text as a comment with a made-up first line; then with one word added and one left out, and longer texts with another one changed.
+    def changed(words):
+        if len(words) <= 32:
+            return [*words[:2], "also", *words[2:-2], words[-1]]
+        return [*words[:9], "herewith", *words[10:14], "also", *words[14:-4], *words[-3:]]
+
+    comment = lambda words: "Made by Ann\n# " + "\n# ".join(" ".join(words[i : i + 9]).capitalize() for i in range(0, len(words), 9)) + ", see below"
+    templates = [t.words.split() for t in licenses.TEXTS]
+    texts = [comment(words) for words in templates] + [comment(changed(words)) for words in templates] + [comment(words[: len(words) // 3]) for words in templates]
+    rows = licenses.find_licenses(B.documents(spark, texts), notices=licenses.TEXTS).distinct().collect()
+    found = {r.doc_id: {x.label: (x.start, x.score) for x in r.licenses if not x.phrase} for r in rows}
+    for i, t in enumerate(licenses.TEXTS):
+        assert found[i] == {t.label: (3, 1.0)}
+        assert list(found[i + len(templates)]) == [t.label] and 0.5 <= found[i + len(templates)][t.label][1] < 1
+        assert found[i + 2 * len(templates)] == {}
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rows = spark.createDataFrame([(i // 2, i % 7 * 10, "x") for i in range(2000)] + [(None, None, "y")], "id long, bytes long, slot string")
     placed = sorted(sharding.balanced_shards(rows.repartition(5), "bytes", ["id"], 16).collect(), key=lambda r: (r.shard, r.slot))
