@@ -39,9 +39,17 @@ def start_sliding_latest(
     trigger_seconds: int = 10,
     available_now: bool = False,
     partitions: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Follow the change log in ``changes_dir``, and log every window's changed keys."""
-    changes = spark.readStream.schema(CHANGES_SCHEMA).parquet(changes_dir)
+    """Follow the change log in ``changes_dir``, and log every window's changed keys.
+
+    The state holds the windows of a batch and those still open.  A long log that is
+    there at the start needs ``max_files_per_trigger``, with its files in time order.
+    """
+    reader = spark.readStream.schema(CHANGES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    changes = reader.parquet(changes_dir)
     writer = latest_in_windows(changes, window_seconds, slide_seconds, delay_seconds).writeStream.outputMode("update")
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")

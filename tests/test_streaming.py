@@ -320,3 +320,14 @@ def test_live_windows_equal_replay_and_closed_ones_leave_the_state(spark, scratc
         _same(found, replay.sliding_latest_changes(spark, lines_table(spark, {name: files[name] for name in names[:n]})))
     open_windows = spark.read.format("statestore").load(ck).select("key.window.end").distinct()
     assert open_windows.where(F.col("end") <= F.lit(arrival(15))).count() == 0 < open_windows.count()
+
+
+def test_closed_windows_of_a_long_log_leave_the_state_during_the_run(spark, scratch_dir):
+    changes, ck, out = (os.path.join(scratch_dir, x) for x in ("changes", "ck", "out"))
+    for n in range(4):  # made-up totals of one key, ten minutes apart
+        row = spark.createDataFrame([(arrival(60 * n), "A", 0, n, 0, 0)], sliding.CHANGES_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(changes)
+    query = sliding.start_sliding_latest(spark, changes, ck, out, available_now=True, partitions=1, max_files_per_trigger=1)
+    _run(query)
+    assert sliding.windows(spark, out).count() == 4 * 5
+    assert max(state.numRowsTotal for progress in query.recentProgress for state in progress.stateOperators) <= 2 * 5
