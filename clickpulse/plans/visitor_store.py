@@ -1,8 +1,9 @@
 """Exact distinct visitors of any product and period, from stored sets.
 
 Every visitor gets a number when first seen.  The store keeps the visitors of each
-product and hour as bitmaps of these numbers, which can be united and counted
-without reading the log again.  A load adds the files that the store doesn't hold.
+product and hour as bits, 64 numbers to a row, which can be united and counted
+without reading the log again.  So a set of few visitors takes few bytes, however many
+there are in all.  A load adds the files that the store doesn't hold.
 It writes the list of its files last, and whatever a load without such a list has
 written is never read.
 """
@@ -22,9 +23,10 @@ from clickpulse.operators import logs as L
 _SCHEMAS = {
     "files": "file_name string, load string",
     "numbers": "visitor string, number bigint, load string",
-    "sets": "product string, timestamp_hour bigint, bucket bigint, visitors binary, load string",
+    "sets": "product string, timestamp_hour bigint, bucket bigint, visitors bigint, load string",
 }
 _GROUPS = 4_096
+_BITS = 64  # of a bigint
 
 
 def _stored(spark: SparkSession, store_dir: str, part: str) -> DataFrame:
@@ -64,10 +66,9 @@ def load_visitors(spark: SparkSession, lines: DataFrame, store_dir: str) -> None
     _numbered(new, 0 if last is None else last + 1).write.parquet(f"{store_dir}/numbers/{load}")
     added = spark.read.schema("visitor string, number bigint").parquet(f"{store_dir}/numbers/{load}")
     numbers = known.select("visitor", "number").unionByName(added)
-    number = F.col("number")
-    sets = seen.join(numbers, "visitor").groupBy("product", "timestamp_hour", F.bitmap_bucket_number(number).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("visitors")
-    )
+    bucket = F.call_function("div", F.col("number"), F.lit(_BITS)).alias("bucket")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("number") % _BITS).cast("int"))
+    sets = seen.join(numbers, "visitor").groupBy("product", "timestamp_hour", bucket).agg(F.bit_or(bit).alias("visitors"))
     sets.write.parquet(f"{store_dir}/sets/{load}")
     files.write.parquet(f"{store_dir}/files/{load}")
 
@@ -75,8 +76,8 @@ def load_visitors(spark: SparkSession, lines: DataFrame, store_dir: str) -> None
 def visitor_periods(spark: SparkSession, store_dir: str) -> DataFrame:
     """Distinct visitors per product and UTC day, per product, per day and overall; null stands for all."""
     day = floor_div(F.col("timestamp_hour"), MS_PER_DAY).alias("epoch_day")
-    united = F.bitmap_or_agg("visitors").alias("visitors")
+    united = F.bit_or("visitors").alias("visitors")
     days = _stored(spark, store_dir, "sets").groupBy("product", day, "bucket").agg(united)
     sets = [[F.col("bucket"), *(F.col(x) for x in kept)] for kept in (("product", "epoch_day"), ("product",), ("epoch_day",), ())]
     buckets = days.groupingSets(sets, "product", "epoch_day", "bucket").agg(united)
-    return buckets.groupBy("product", "epoch_day").agg(F.sum(F.bitmap_count("visitors")).alias("unique_visitors"))
+    return buckets.groupBy("product", "epoch_day").agg(F.sum(F.bit_count("visitors")).alias("unique_visitors"))

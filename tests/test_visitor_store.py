@@ -1,6 +1,7 @@
 """Stored visitor sets: files are added once, and unfinished loads don't count."""
 
 import os
+import sys
 
 from clickpulse.plans import visitor_store
 from clickpulse.plans.weblog_reports import exact_visitor_periods
@@ -27,3 +28,10 @@ def test_sets_grow_by_new_files_only(spark, scratch_dir):
     # A load that broke off before its list of files was written.
     spark.createDataFrame([("lost", 0)], "visitor string, number long").write.parquet(f"{store}/numbers/load=broken")
     assert_same_rows(exact_visitor_periods(spark, lines_table(spark, files), store), want)
+
+
+def test_small_sets_take_few_bytes(spark, scratch_dir):
+    files = {"p/0": (arrival(0), [line(hour * 3_600_000, visitor=f"v{hour}") for hour in range(5)])}  # made-up visitors
+    visitor_store.load_visitors(spark, spark.read.parquet(f"{lines_table(spark, files)}/weblog_lines.parquet"), scratch_dir)
+    sets = visitor_store._stored(spark, scratch_dir, "sets").collect()
+    assert len(sets) == 5 and all(sys.getsizeof(row.visitors) < 100 for row in sets)
